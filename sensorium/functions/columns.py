@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that the CSV reader treats as a missing value, in any column (the missing-value
-# tokens of the pandas CSV reader, plus the empty field).
+# tokens of common CSV writers, plus the empty field).
 MISSING_TOKENS = (
-    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+    "", "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 

@@ -65,7 +65,12 @@ def top_k_per_group(
     tie_keys: Sequence[str] = ("device", "metric"),
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Rank rows within each group by ``by`` descending (NULL last) and keep ranks 1 to ``k``."""
+    """Rank rows within each group by ``by`` descending (NULL last) and keep ranks 1 to ``k``.
+
+    Catalyst turns the rank filter into a window group limit that runs before the
+    shuffle as well as after it, so each task sends at most ``k`` rows per group and
+    a group with very many rows never lands whole in one task.
+    """
     w = Window.partitionBy(*group).orderBy(F.col(by).desc_nulls_last(), *[F.col(c).asc() for c in tie_keys])
     return summary.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 

@@ -59,6 +59,22 @@ def sensor_summary_of(
     )
 
 
+def filtered_normalized(
+    df: DataFrame,
+    site: str | None = None,
+    device: str | None = None,
+    metric: str | None = None,
+    time_start: str | None = None,
+    time_end: str | None = None,
+) -> DataFrame:
+    """The readings the summary job keeps, with normalised metric names."""
+    return (
+        df.transform(filter_equals, site=site, device=device, metric=metric)
+        .transform(filter_time_range, time_start=time_start, time_end=time_end)
+        .transform(normalize_metrics)
+    )
+
+
 def sensor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship summary: site ``site_00`` during 2025 (inclusive date bounds)."""
     return sensor_summary_of(readings(spark, tables_dir), site="site_00", time_start="2025-01-01", time_end="2025-12-31")

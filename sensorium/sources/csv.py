@@ -1,8 +1,8 @@
 """Landed sensor CSV files: typed reads bound by header name, and exact writes.
 
 Landed files carry a header ``time,site,device,metric,unit,value`` in any column
-order.  Every field is read as text first, so columns bind by header name rather
-than by position, then missing-value tokens become NULL and text is typed.  The
+order.  Every field is read as text first and bound by its file's header name
+rather than by position, then missing-value tokens become NULL and text is typed.  The
 read stays splittable (no multi-line records), so large files spread over tasks.
 """
 
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorium.functions.columns import MISSING_TOKENS, clean_value, null_if_token, parse_reading_time
+from sensorium.operators.materialize import sized_for_join
 
 READING_FIELDS: tuple[str, ...] = ("time", "site", "device", "metric", "unit", "value")
 READINGS_SCHEMA_DDL = (
     "time timestamp, site string, device string, metric string, unit string, value double, source_file string"
 )
+READINGS_SCHEMA_DDL_COLUMNS: tuple[str, ...] = (*READING_FIELDS, "source_file")
 
 # Layout of times written by this library: the instant with its offset, which any
 # reader (this one included) turns back into the same instant.
@@ -35,23 +37,42 @@ def text_schema(fields: Sequence[str]) -> StructType:
 
 
 def read_text_csv(spark: SparkSession, path: str | list[str], fields: Sequence[str] = READING_FIELDS) -> DataFrame:
-    """CSV files with a header as text columns ``fields``, bound by header name.
-
-    ``enforceSchema=False`` makes Spark match the declared names against each file's
-    header, so a file whose columns are in another order is still read correctly and a
-    file lacking a column fails.  An empty field reads as NULL and a quoted empty
-    field as the empty string; both are missing-value tokens for the typed read.
+    """CSV files with a header as text columns ``fields``, bound by each file's header.
+
+    Files may order their columns differently.  Every line is parsed positionally,
+    the header line of each file is recognised by holding exactly the field names,
+    and a join on the file path gives each line its file's header, so each column is
+    picked by name.  The per-file header table has one small row per file and is
+    broadcast behind a size check.  A file lacking a column fails the read.  An
+    empty field reads as NULL and a quoted empty field as the empty string; both are
+    missing-value tokens for the typed read.
     """
-    return (
-        spark.read.schema(text_schema(fields))
-        .option("header", True)
-        .option("enforceSchema", False)
+    fields = list(fields)
+    positions = [f"_c{i}" for i in range(len(fields))]
+    raw = (
+        spark.read.schema(text_schema(positions))
+        .option("header", False)
+        .option("recursiveFileLookup", True)
         .option("escape", '"')
         .option("nullValue", _NO_NULL_TEXT)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
+        .select(F.array(*positions).alias("__cells"), F.col("_metadata.file_path").alias("__file"))
     )
+    names = F.array_sort(F.col("__cells"))
+    is_header = F.coalesce(names == F.array_sort(F.array(*[F.lit(f) for f in fields])), F.lit(False))
+    headers = sized_for_join(
+        raw.filter(is_header).groupBy("__file").agg(F.first("__cells").alias("__header"))
+    )
+    rows = raw.filter(~is_header).join(headers, "__file", "left")
+    cols = []
+    for f in fields:
+        pos = F.array_position(F.col("__header"), F.lit(f))
+        cell = F.element_at(F.col("__cells"), F.greatest(pos, F.lit(1)).cast("int"))
+        missing = F.raise_error(F.concat(F.lit(f"file lacks column {f}: "), F.col("__file")))
+        cols.append(F.when(F.coalesce(pos, F.lit(0)) > 0, cell).otherwise(missing).alias(f))
+    return rows.select(*cols)
 
 
 def _fail_unless_parsed(raw: Column, parsed: Column, what: str) -> Column:

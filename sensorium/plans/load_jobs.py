@@ -21,7 +21,7 @@ from sensorium.operators.dedupe import dedupe_measurements, latest_per_key
 from sensorium.operators.materialize import checkpointed
 from sensorium.operators.profiles import file_day
 from sensorium.operators.summaries import group_stats, merge_summaries, merge_summary_frames
-from sensorium.sources import store
+from sensorium.sources import csv, store
 from sensorium.sources.tables import load_table, output_folder, readings
 
 READING_COLUMNS = ("time", "site", "device", "metric", "unit", "value", "source_file")
@@ -203,3 +203,10 @@ def summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert_summary(spark, path, days.filter(F.col("day") >= F.lit(SUMMARY_CUTOFF)))
     return spark.read.parquet(path).select(*SERIES_KEYS, *STAT_COLUMNS)
 
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings written as a CSV folder with a header, then read back."""
+    path = output_folder(spark, "write_csv")
+    csv.write_csv(readings(spark, tables_dir), path)
+    return csv.read_written_csv(spark, path)

@@ -170,3 +170,197 @@ DEDUPE_READINGS_SQL = """
 SELECT time, site, device, metric, unit, value, min(source_file) AS source_file
 FROM readings GROUP BY time, site, device, metric, unit, value
 """
+
+# Each usable reading against the other readings of its series in the previous 24 hours
+# (readings at exactly the same instant excluded).
+ROLLING_OUTLIERS_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+k AS (SELECT * FROM r WHERE time IS NOT NULL AND site IS NOT NULL AND device IS NOT NULL
+        AND metric IS NOT NULL AND value IS NOT NULL),
+w AS (SELECT time, site, device, metric, value, unit,
+        avg(value) OVER win AS window_mean, stddev_samp(value) OVER win AS window_std,
+        count(value) OVER win AS window_count
+      FROM k
+      WINDOW win AS (PARTITION BY site, device, metric ORDER BY time
+                     RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+SELECT * FROM w
+WHERE window_count >= 10 AND window_std > 0 AND abs(value - window_mean) > 3 * window_std
+"""
+
+_KEYED = "site IS NOT NULL AND device IS NOT NULL AND metric IS NOT NULL"
+
+METRIC_SUMMARY_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS})
+SELECT metric, {_STATS} FROM r WHERE metric IS NOT NULL GROUP BY metric
+"""
+
+UNIT_SUMMARY_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS})
+SELECT site, device, metric, unit, {_STATS} FROM r WHERE {_KEYED} AND unit IS NOT NULL
+GROUP BY site, device, metric, unit
+"""
+
+HOURLY_SERIES_STATS_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS})
+SELECT date_trunc('hour', time) AS hour, site, device, metric, {_STATS}
+FROM r WHERE time IS NOT NULL AND {_KEYED} GROUP BY ALL
+"""
+
+DAILY_SUMMARIES_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS})
+SELECT CAST(time AS DATE) AS day, site, device, metric, {_STATS}
+FROM r WHERE time IS NOT NULL AND {_KEYED} GROUP BY ALL
+"""
+
+FILE_SUMMARIES_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS})
+SELECT source_file, site, device, metric, {_STATS} FROM r WHERE {_KEYED} GROUP BY ALL
+"""
+
+# Raw readings with metric aliases replaced, values untouched.
+NORMALIZE_METRICS_SQL = """
+SELECT time, site, device,
+       CASE metric WHEN 'temp' THEN 'temperature' WHEN 'hum' THEN 'humidity'
+                   WHEN 'press' THEN 'pressure' ELSE metric END AS metric,
+       unit, value, source_file
+FROM readings
+"""
+
+PARTITIONED_READINGS_SQL = f"""
+SELECT *, CAST(time AS DATE) AS day FROM ({NORMALIZE_METRICS_SQL}) n WHERE time IS NOT NULL
+"""
+
+# The readings as a CSV round trip returns them: NaN comes back as missing.
+WRITE_CSV_SQL = """
+SELECT time, site, device, metric, unit, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, source_file
+FROM readings
+"""
+
+_TOKENS = """('', 'NA', 'N/A', 'n/a', '<NA>', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan',
+              '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
+
+
+def _field(c: str) -> str:
+    return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END"
+
+
+PARSE_TIME_SQL = f"""
+SELECT line_id, try_strptime({_field('time')}, '%Y-%m-%d %H:%M:%S %z UTC') AS time FROM reading_lines
+"""
+
+INGEST_LINES_SQL = f"""
+WITH f AS (
+  SELECT line_id, source_file, {_field('time')} AS t, {_field('site')} AS site, {_field('device')} AS device,
+         {_field('metric')} AS metric, {_field('unit')} AS unit, {_field('value')} AS v
+  FROM reading_lines),
+p AS (SELECT *, try_strptime(t, '%Y-%m-%d %H:%M:%S %z UTC') AS time, try_cast(v AS DOUBLE) AS value FROM f),
+c AS (SELECT *, CASE WHEN v IS NOT NULL AND value IS NULL THEN 'bad_value'
+                     WHEN t IS NOT NULL AND time IS NULL THEN 'bad_time'
+                     WHEN t IS NULL THEN 'missing_time'
+                     WHEN site IS NULL OR device IS NULL OR metric IS NULL THEN 'missing_key' END AS reason
+      FROM p)
+SELECT line_id, reason IS NULL AS accepted, reason, time, site, device, metric, unit, value, source_file FROM c
+"""
+
+SCAN_CSV_SQL = """
+SELECT time, site, device, metric, unit, value FROM ({ingest}) i
+""".format(ingest=INGEST_LINES_SQL)
+
+# Per key the row from the latest file, then the greatest value (NULL lowest, NaN
+# highest), then the greatest unit (NULL lowest).
+READING_UPSERT_SQL = """
+SELECT time, site, device, metric, unit, value, source_file FROM readings
+WHERE time IS NOT NULL AND site IS NOT NULL AND device IS NOT NULL AND metric IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY site, device, metric, time
+                           ORDER BY source_file DESC, value DESC NULLS LAST, unit DESC NULLS LAST) = 1
+"""
+
+STREAM_QUALITY_COUNTS_SQL = """
+SELECT source_file, count(*) AS row_count,
+       count(*) FILTER (WHERE time IS NULL OR site IS NULL OR device IS NULL OR metric IS NULL) AS missing_key,
+       count(*) FILTER (WHERE NOT (time IS NULL OR site IS NULL OR device IS NULL OR metric IS NULL)
+                          AND (value IS NULL OR isnan(value))) AS missing_value,
+       count(*) FILTER (WHERE NOT (time IS NULL OR site IS NULL OR device IS NULL OR metric IS NULL)
+                          AND NOT (value IS NULL OR isnan(value))) AS usable
+FROM readings GROUP BY source_file
+"""
+
+STREAM_DEVICE_LAST_SEEN_SQL = """
+SELECT device, min(time) AS first_time, max(time) AS last_time, count(*) AS row_count,
+       count(DISTINCT site) AS site_count
+FROM readings WHERE device IS NOT NULL GROUP BY device
+"""
+
+_BASELINE = MERGED_DAY_SUMMARIES_SQL
+
+OUTLIERS_VS_ARCHIVE_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+b AS ({_BASELINE})
+SELECT r.time, r.site, r.device, r.metric, r.value, r.unit, b.value_mean, b.value_std
+FROM r JOIN b USING (site, device, metric)
+WHERE r.value IS NOT NULL AND b.value_min < b.value_max AND b.value_std IS NOT NULL
+  AND abs(r.value - b.value_mean) > 3 * b.value_std
+"""
+
+STREAM_OUTLIER_COUNTS_SQL = f"""
+SELECT CAST(time AS DATE) AS day, metric, count(*) AS outlier_count
+FROM ({OUTLIERS_VS_ARCHIVE_SQL}) o WHERE time IS NOT NULL GROUP BY ALL
+"""
+
+# Report requests with filter values (NULL for none) and parsed bounds.
+_REQUESTS = """
+SELECT request_id, output_prefix, nullif(site, '') AS req_site, nullif(device, '') AS req_device,
+       nullif(metric, '') AS req_metric, nullif(trim(time_start), '') AS s_text, nullif(trim(time_end), '') AS e_text,
+       coalesce(try_strptime(s_text, '%Y-%m-%d %H:%M:%S %z UTC'), try_strptime(s_text, '%Y-%m-%dT%H:%M:%S%z'),
+                try_strptime(s_text || ' +0000', '%Y-%m-%d %H:%M:%S %z'),
+                try_strptime(s_text || ' 00:00:00 +0000', '%Y-%m-%d %H:%M:%S %z')) AS req_start,
+       coalesce(try_strptime(e_text, '%Y-%m-%d %H:%M:%S %z UTC'), try_strptime(e_text, '%Y-%m-%dT%H:%M:%S%z'),
+                try_strptime(e_text || ' +0000', '%Y-%m-%d %H:%M:%S %z'),
+                try_strptime(e_text || ' 00:00:00 +0000', '%Y-%m-%d %H:%M:%S %z')) AS req_end
+FROM report_requests
+"""
+
+_MATCHED = f"""
+SELECT q.request_id, r.* FROM readings r JOIN ({_REQUESTS}) q
+  ON (q.req_site IS NULL OR r.site = q.req_site) AND (q.req_device IS NULL OR r.device = q.req_device)
+ AND (q.req_metric IS NULL OR r.metric = q.req_metric)
+ AND (q.s_text IS NULL OR r.time >= q.req_start) AND (q.e_text IS NULL OR r.time <= q.req_end)
+ AND NOT (q.s_text IS NOT NULL AND q.req_start IS NULL) AND NOT (q.e_text IS NOT NULL AND q.req_end IS NULL)
+"""
+
+_MATCHED_NORMALIZED = f"""
+SELECT request_id, time, site, device,
+       CASE metric WHEN 'temp' THEN 'temperature' WHEN 'hum' THEN 'humidity'
+                   WHEN 'press' THEN 'pressure' ELSE metric END AS metric,
+       unit, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+FROM ({_MATCHED}) m WHERE site IS NOT NULL AND device IS NOT NULL AND metric IS NOT NULL
+"""
+
+REQUEST_SUMMARIES_SQL = f"""
+SELECT request_id, site, device, metric, {_STATS} FROM ({_MATCHED_NORMALIZED}) m GROUP BY ALL
+"""
+
+REQUEST_TOP10_AVG_SQL = f"""
+SELECT * FROM ({REQUEST_SUMMARIES_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY value_mean DESC NULLS LAST, site, device, metric) <= 10
+"""
+
+REQUEST_OUTLIER_COUNTS_SQL = f"""
+WITH m AS ({_MATCHED_NORMALIZED}),
+s AS (SELECT request_id, site, device, metric, avg(value) AS mu, stddev_samp(value) AS sd,
+             min(value) AS lo, max(value) AS hi FROM m GROUP BY ALL),
+o AS (SELECT m.request_id, count(*) AS n FROM m JOIN s USING (request_id, site, device, metric)
+      WHERE m.value IS NOT NULL AND s.lo < s.hi AND abs(m.value - s.mu) > 3 * s.sd GROUP BY ALL)
+SELECT q.request_id, coalesce(o.n, 0) AS outlier_count FROM report_requests q LEFT JOIN o USING (request_id)
+"""
+
+REQUEST_VALIDATION_SQL = f"""
+WITH q AS ({_REQUESTS}),
+n AS (SELECT request_id, count(*) AS n FROM ({_MATCHED}) m GROUP BY ALL),
+c AS (SELECT q.*, CASE WHEN (s_text IS NOT NULL AND req_start IS NULL) OR (e_text IS NOT NULL AND req_end IS NULL)
+                         THEN 'bad_bound'
+                       WHEN req_start > req_end THEN 'start_after_end'
+                       WHEN coalesce(n.n, 0) = 0 THEN 'no_rows' END AS reason
+      FROM q LEFT JOIN n USING (request_id))
+SELECT request_id, req_start AS start_time, req_end AS end_time, reason IS NULL AS valid, reason FROM c
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorium.plans import filter_jobs, outlier_jobs, series_jobs, summary_jobs
+from sensorium.plans import filter_jobs, load_jobs, outlier_jobs, request_jobs, series_jobs, summary_jobs
 from sensorium.plans import reference_sql as sql
 from tests.conftest import norm_value, assert_same_rows, duck, rows_of
 
@@ -28,6 +28,26 @@ CASES = [
     (series_jobs.device_site_moves, sql.DEVICE_SITE_MOVES_SQL, False),
     (series_jobs.late_arrivals, sql.LATE_ARRIVALS_SQL, False),
     (series_jobs.series_activity, sql.SERIES_ACTIVITY_SQL, False),
+    (summary_jobs.metric_summary, sql.METRIC_SUMMARY_SQL, False),
+    (summary_jobs.unit_summary, sql.UNIT_SUMMARY_SQL, False),
+    (summary_jobs.hourly_series_stats, sql.HOURLY_SERIES_STATS_SQL, False),
+    (summary_jobs.file_summaries, sql.FILE_SUMMARIES_SQL, False),
+    (summary_jobs.normalize_metrics_job, sql.NORMALIZE_METRICS_SQL, False),
+    (outlier_jobs.rolling_outliers, sql.ROLLING_OUTLIERS_SQL, False),
+    (outlier_jobs.outliers_vs_archive, sql.OUTLIERS_VS_ARCHIVE_SQL, False),
+    (load_jobs.parse_time, sql.PARSE_TIME_SQL, False),
+    (load_jobs.ingest_lines, sql.INGEST_LINES_SQL, False),
+    (load_jobs.dedupe_readings, sql.DEDUPE_READINGS_SQL, False),
+    (load_jobs.daily_summaries, sql.DAILY_SUMMARIES_SQL, False),
+    (load_jobs.partitioned_readings, sql.PARTITIONED_READINGS_SQL, False),
+    (load_jobs.reading_upsert, sql.READING_UPSERT_SQL, False),
+    (load_jobs.late_day_restatement, sql.DAILY_SUMMARIES_SQL, False),
+    (load_jobs.summary_upsert, sql.MERGED_DAY_SUMMARIES_SQL, False),
+    (load_jobs.write_csv, sql.WRITE_CSV_SQL, False),
+    (request_jobs.request_summaries, sql.REQUEST_SUMMARIES_SQL, False),
+    (request_jobs.request_top10_avg, sql.REQUEST_TOP10_AVG_SQL, False),
+    (request_jobs.request_outlier_counts, sql.REQUEST_OUTLIER_COUNTS_SQL, False),
+    (request_jobs.request_validation, sql.REQUEST_VALIDATION_SQL, False),
 ]
 
 

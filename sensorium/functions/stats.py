@@ -35,7 +35,12 @@ def value_stat_aggs(value: str | Column = "value") -> list[Column]:
     ]
 
 
-def merge_stat_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Optional column of a stored summary: how many of its values the mean and deviation
+# stand for.  It equals value_count except where a merged part had a count but no mean.
+WEIGHT_COLUMN = "mean_weight"
+
+
+def merge_stat_columns(df: DataFrame, keys: Sequence[str], keep_weight: bool = False) -> DataFrame:
     """Merge summary rows that cover disjoint readings into one row per key.
 
     Counts and sums of squares add up, extremes take the extremes of non-NULL
@@ -45,46 +50,59 @@ def merge_stat_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``M`` comes from a window over the same keys, so the window and the group-by share
     one shuffle.  Differences ``m - M`` are taken directly, which keeps large, close
     values (such as meter readings near 1e9) accurate.
+
+    A part with values but no mean still adds to ``value_count``; its values cannot
+    be placed, so they are left out of the mean and deviation.  ``keep_weight`` adds
+    ``mean_weight``, the number of values those two stand for, which makes later
+    merges of the result exact as well.
     """
     keys = list(keys)
     n = F.coalesce(F.col("value_count"), F.lit(0)).cast("double")
     m = F.col("value_mean")
     s = F.col("value_std")
+    if WEIGHT_COLUMN in df.columns:
+        w = F.when(m.isNotNull(), F.coalesce(F.col(WEIGHT_COLUMN).cast("double"), n)).otherwise(F.lit(0.0))
+    else:
+        w = F.when(m.isNotNull(), n).otherwise(F.lit(0.0))
     by_key = Window.partitionBy(*keys)
-    total_n = F.sum(n).over(by_key)
-    weighted = F.sum(F.when(n > 0, n * m)).over(by_key)
+    total_w = F.sum(w).over(by_key)
+    weighted = F.sum(F.when(w > 0, w * m)).over(by_key)
     parts = (
-        df.select(*keys, *STAT_COLUMNS)
+        df.select(*keys, *STAT_COLUMNS, *([WEIGHT_COLUMN] if WEIGHT_COLUMN in df.columns else []))
         .withColumn("__n", n)
-        .withColumn("__m_all", F.when(total_n > 0, weighted / total_n))
+        .withColumn("__w", w)
+        .withColumn("__m_all", F.when(total_w > 0, weighted / total_w))
         .withColumn(
             "__ss",
             F.when(
-                F.col("__n") > 0,
-                F.coalesce((F.col("__n") - 1) * s * s, F.lit(0.0))
-                + F.col("__n") * (m - F.col("__m_all")) * (m - F.col("__m_all")),
+                F.col("__w") > 0,
+                F.coalesce((F.col("__w") - 1) * s * s, F.lit(0.0))
+                + F.col("__w") * (m - F.col("__m_all")) * (m - F.col("__m_all")),
             ),
         )
     )
-    total = F.sum("__n")
+    total_weight = F.sum("__w")
     merged = parts.groupBy(*keys).agg(
-        total.cast("long").alias("value_count"),
+        F.sum("__n").cast("long").alias("value_count"),
         F.first("__m_all", ignorenulls=True).alias("value_mean"),
         F.min("value_min").alias("value_min"),
         F.max("value_max").alias("value_max"),
         F.sum("__ss").alias("__ss"),
         F.sum("value_sum_sq").alias("value_sum_sq"),
-        total.alias("__total"),
+        total_weight.alias("__weight"),
     )
-    return merged.select(
+    out = [
         *keys,
         "value_count",
-        F.when(F.col("value_count") > 0, F.col("value_mean")).alias("value_mean"),
+        F.when(F.col("__weight") > 0, F.col("value_mean")).alias("value_mean"),
         "value_min",
         "value_max",
         F.when(
-            F.col("__total") > 1,
-            F.sqrt(F.greatest(F.col("__ss"), F.lit(0.0)) / (F.col("__total") - 1)),
+            F.col("__weight") > 1,
+            F.sqrt(F.greatest(F.col("__ss"), F.lit(0.0)) / (F.col("__weight") - 1)),
         ).alias("value_std"),
         F.coalesce(F.col("value_sum_sq"), F.lit(0.0)).alias("value_sum_sq"),
-    )
+    ]
+    if keep_weight:
+        out.append(F.col("__weight").cast("long").alias(WEIGHT_COLUMN))
+    return merged.select(*out)

@@ -33,9 +33,9 @@ def series_summary(
     return group_stats(normalize_metrics(readings, aliases=aliases), keys)
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def merge_summaries(summaries: DataFrame, keys: Sequence[str] = SERIES_KEYS, keep_weight: bool = False) -> DataFrame:
     """Combine stored summaries of disjoint readings into one summary per key."""
-    return merge_stat_columns(summaries, keys)
+    return merge_stat_columns(summaries, keys, keep_weight)
 
 
 def merge_summary_frames(frames: Sequence[DataFrame], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from sensorium.functions.columns import null_if_token, parse_reading_time, utc_day
 from sensorium.functions.normalize import normalize_metrics
-from sensorium.functions.stats import SERIES_KEYS, STAT_COLUMNS
+from sensorium.functions.stats import SERIES_KEYS, STAT_COLUMNS, WEIGHT_COLUMN, merge_stat_columns
 from sensorium.operators import ingest
 from sensorium.operators.dedupe import dedupe_measurements, latest_per_key
 from sensorium.operators.materialize import checkpointed
 from sensorium.operators.profiles import file_day
-from sensorium.operators.summaries import group_stats, merge_summaries, merge_summary_frames
+from sensorium.operators.summaries import group_stats
 from sensorium.sources import csv, store
 from sensorium.sources.tables import load_table, output_folder, readings
 
@@ -185,14 +185,17 @@ def late_day_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_summary(spark: SparkSession, path: str, arrivals: DataFrame) -> None:
     """Merge newly arrived summaries into the stored total at ``path``, one row per series.
 
-    Existing series are updated and new ones inserted.  The merged total is
-    checkpointed before it replaces the stored files it was computed from.
+    Existing series are updated and new ones inserted.  The stored total keeps the
+    weight of its mean, so repeated merges equal one merge of all parts.  The merged
+    total is checkpointed before it replaces the stored files it was computed from.
     """
     if store.table_exists(spark, path):
-        merged = merge_summary_frames([spark.read.parquet(path), arrivals])
+        union = spark.read.parquet(path).unionByName(arrivals.withColumn(WEIGHT_COLUMN, F.lit(None).cast("long")).select(
+            *SERIES_KEYS, *STAT_COLUMNS, WEIGHT_COLUMN))
     else:
-        merged = merge_summaries(arrivals)
-    store.write_table(checkpointed(merged.select(*SERIES_KEYS, *STAT_COLUMNS)), path)
+        union = arrivals
+    merged = merge_stat_columns(union, SERIES_KEYS, keep_weight=True)
+    store.write_table(checkpointed(merged), path)
 
 
 def summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,19 +76,20 @@ WHERE k.value IS NOT NULL AND s.lo < s.hi AND abs(k.value - s.m) > 3 * s.sd
 
 OUTLIER_COUNT_SQL = f"SELECT count(*) AS outlier_count FROM ({OUTLIERS_SQL}) o"
 
-# Merged stored summaries: weighted mean, and the pooled sum of squared deviations.
+# Merged stored summaries: the mean weighted by the counts of parts that have a mean,
+# and the pooled sum of squared deviations around it.
 MERGED_DAY_SUMMARIES_SQL = """
-WITH d AS (SELECT *, sum(CASE WHEN value_count > 0 THEN value_count * value_mean END)
-                      OVER (PARTITION BY site, device, metric)
-                    / nullif(sum(value_count) OVER (PARTITION BY site, device, metric), 0) AS mm
-           FROM day_summaries)
+WITH p AS (SELECT *, CASE WHEN value_mean IS NOT NULL THEN value_count ELSE 0 END AS w FROM day_summaries),
+d AS (SELECT *, sum(CASE WHEN w > 0 THEN w * value_mean END) OVER (PARTITION BY site, device, metric)
+                / nullif(sum(w) OVER (PARTITION BY site, device, metric), 0) AS mm
+      FROM p)
 SELECT site, device, metric,
        sum(value_count) AS value_count,
-       CASE WHEN sum(value_count) > 0 THEN any_value(mm) END AS value_mean,
+       CASE WHEN sum(w) > 0 THEN any_value(mm) END AS value_mean,
        min(value_min) AS value_min, max(value_max) AS value_max,
-       CASE WHEN sum(value_count) > 1 THEN sqrt(greatest(sum(CASE WHEN value_count > 0 THEN
-            coalesce((value_count - 1) * value_std * value_std, 0)
-            + value_count * (value_mean - mm) * (value_mean - mm) END), 0) / (sum(value_count) - 1)) END
+       CASE WHEN sum(w) > 1 THEN sqrt(greatest(sum(CASE WHEN w > 0 THEN
+            coalesce((w - 1) * value_std * value_std, 0)
+            + w * (value_mean - mm) * (value_mean - mm) END), 0) / (sum(w) - 1)) END
          AS value_std,
        sum(value_sum_sq) AS value_sum_sq
 FROM d GROUP BY site, device, metric

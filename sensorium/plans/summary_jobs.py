@@ -131,7 +131,7 @@ def merge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_metric_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily summaries merged per series, then across sites and devices per metric."""
-    per_series = merge_summary_rows(load_table(spark, tables_dir, "day_summaries"))
+    per_series = merge_summary_rows(load_table(spark, tables_dir, "day_summaries"), keep_weight=True)
     return merge_summary_rows(per_series, ["metric"]).select("metric", *STAT_COLUMNS)
 
 

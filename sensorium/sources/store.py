@@ -61,10 +61,11 @@ def partitions_touched(table: DataFrame, updates: DataFrame, partition_col: str)
 
     A semi-join on the partition column lets dynamic partition pruning skip every
     other partition at scan time.  The list of partition values is small (one row per
-    day) and broadcast behind a size check.
+    day) and broadcast behind a size check.  A NULL partition value (rows without a
+    day) matches the NULL partition.
     """
-    touched = sized_for_join(updates.select(partition_col).distinct())
-    return table.join(touched, partition_col, "left_semi")
+    touched = sized_for_join(updates.select(F.col(partition_col).alias("__part")).distinct())
+    return table.join(touched, table[partition_col].eqNullSafe(touched["__part"]), "left_semi")
 
 
 def upsert_partitions(

@@ -81,7 +81,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
     def sort_key(r):
-        return tuple((x is None, "" if x is None else (round(x, 4) if isinstance(x, float) else str(x))) for x in r)
+        return tuple((x is None, "" if x is None else (f"{x:.4f}" if isinstance(x, float) else str(x))) for x in r)
 
     if not ordered:
         actual = sorted(actual, key=sort_key)

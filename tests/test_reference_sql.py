@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from sensorium.plans import filter_jobs, load_jobs, outlier_jobs, request_jobs, series_jobs, summary_jobs
@@ -51,9 +53,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,statement,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables_mid, job, statement, ordered):
-    actual = rows_of(job(spark, tables_mid))
-    con = duck(tables_mid)
+def test_job_matches_reference_sql(spark, data_root, scale, job, statement, ordered):
+    """Each job equals its SQL statement, on a regular scale and on the table copy with odd rows."""
+    tables = os.path.join(data_root, scale)
+    actual = rows_of(job(spark, tables))
+    con = duck(tables)
     expected = [tuple(norm_value(v) for v in r) for r in con.execute(statement).fetchall()]
     assert_same_rows(actual, expected, ordered=ordered)

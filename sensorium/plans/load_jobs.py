@@ -157,28 +157,34 @@ def reading_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*READING_COLUMNS)
 
 
-def restate_days(spark: SparkSession, readings_path: str, summary_path: str, batch: DataFrame) -> int:
-    """Load a batch of files and recompute the daily summaries of the days they touch.
-
-    Rows are stored by day and load, each file once; the summaries of touched days
-    are recomputed from all stored rows of those days, so the result never depends
-    on arrival order and a file processed twice changes nothing.
+def restate_days(spark: SparkSession, summary_path: str, ledger_path: str, batch: DataFrame) -> int:
+    """Merge a batch of files into the daily summaries of the days its rows fall on.
+
+    Files already in the ledger are skipped.  The batch's own daily summaries are
+    merged exactly into the stored rows of the touched days, so only those day
+    partitions are read and rewritten and the readings of earlier files are never
+    read again.  The ledger is written last; a load repeated after a failure keeps
+    its sequence number, and the days it had already rewritten are not merged twice.
+    Returns the number of newly loaded files.
     """
-    ledger = f"{readings_path}/_ledger"
-    rows = normalized_days(batch)
-    if not store.append_files_once(spark, rows, readings_path, ledger, partition_by=["day"]):
+    fresh = checkpointed(store.new_files(spark, batch, ledger_path))
+    count = fresh.select("source_file").distinct().count()
+    if not count:
         return 0
-    stored = store.read_loaded(spark, readings_path, ledger)
-    touched = store.partitions_touched(stored, rows, "day")
-    store.replace_partitions(group_stats(touched, DAILY_KEYS).select(*DAILY_KEYS, *STAT_COLUMNS), summary_path, ["day"])
-    return 1
+    seq = store.next_sequence(spark, ledger_path)
+    daily = daily_summary_of(fresh)
+    store.merge_into_partitions(
+        spark, summary_path, daily, "day", seq, lambda rows: merge_stat_columns(rows, DAILY_KEYS)
+    )
+    store.record_files(fresh, ledger_path, seq)
+    return count
 
 
 def late_day_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily summaries kept correct as late files arrive, rewriting only touched days."""
     base = output_folder(spark, "late_day_restatement")
     for batch in landing_batches(readings(spark, tables_dir)):
-        restate_days(spark, f"{base}/readings", f"{base}/summary", batch)
+        restate_days(spark, f"{base}/summary", f"{base}/ledger", batch)
     return spark.read.parquet(f"{base}/summary").select(*DAILY_KEYS, *STAT_COLUMNS)
 
 

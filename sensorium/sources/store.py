@@ -128,3 +128,53 @@ def read_loaded(spark: SparkSession, table_path: str, ledger_path: str) -> DataF
     table = spark.read.parquet(table_path)
     committed = sized_for_join(spark.read.parquet(ledger_path).select(LOAD_COLUMN).distinct())
     return table.join(committed, LOAD_COLUMN, "left_semi").drop(LOAD_COLUMN)
+
+
+SEQUENCE_COLUMN = "merge_seq"
+
+
+def merge_into_partitions(
+    spark: SparkSession,
+    path: str,
+    fresh: DataFrame,
+    partition_col: str,
+    seq: int,
+    merge,
+) -> None:
+    """Merge ``fresh`` rows into the touched partitions of the table at ``path``.
+
+    ``merge(rows)`` combines stored and fresh rows of the same key.  Every stored row
+    carries the sequence number of the last merge that rewrote its partition; fresh
+    rows of a partition already rewritten by merge ``seq`` are dropped, so a merge
+    repeated after a failure counts nothing twice.
+    """
+    cols = fresh.columns
+
+    def resolve(existing: DataFrame, new: DataFrame) -> DataFrame:
+        done = existing.filter(F.col(SEQUENCE_COLUMN) >= seq).select(partition_col).distinct()
+        todo = new.join(done, partition_col, "left_anti")
+        merged = merge(existing.select(*cols).unionByName(todo.select(*cols)))
+        return merged.withColumn(SEQUENCE_COLUMN, F.lit(seq))
+
+    upsert_partitions(spark, path, fresh.withColumn(SEQUENCE_COLUMN, F.lit(seq)), partition_col, resolve)
+
+
+def new_files(spark: SparkSession, batch: DataFrame, ledger_path: str, file_col: str = "source_file") -> DataFrame:
+    """Rows of ``batch`` from files that the ledger does not list yet."""
+    if not table_exists(spark, ledger_path):
+        return batch
+    done = sized_for_join(spark.read.parquet(ledger_path).select(file_col).distinct())
+    return batch.join(done, file_col, "left_anti")
+
+
+def next_sequence(spark: SparkSession, ledger_path: str) -> int:
+    """The sequence number of the next load recorded in a ledger (1 for the first)."""
+    if not table_exists(spark, ledger_path):
+        return 1
+    last = spark.read.parquet(ledger_path).agg(F.max(SEQUENCE_COLUMN)).first()[0]
+    return int(last or 0) + 1
+
+
+def record_files(batch: DataFrame, ledger_path: str, seq: int, file_col: str = "source_file") -> None:
+    """Add the files of ``batch`` to the ledger under load ``seq``."""
+    batch.select(file_col).distinct().withColumn(SEQUENCE_COLUMN, F.lit(seq)).write.mode("append").parquet(ledger_path)

@@ -262,3 +262,35 @@ def test_files_are_appended_once(spark, odd_readings):
     loaded = store.read_loaded(spark, table, ledger)
     assert loaded.count() == odd_readings.count()
     assert loaded.exceptAll(odd_readings.select(*loaded.columns)).count() == 0
+
+
+def test_restating_a_file_twice_changes_nothing(spark, odd_readings):
+    from sensorium.plans.load_jobs import daily_summary_of, restate_days
+
+    base = output_folder(spark, "restate")
+    summary, ledger = f"{base}/summary", f"{base}/ledger"
+    early = odd_readings.filter(F.col("source_file") <= "f2")
+    assert restate_days(spark, summary, ledger, early) == 2
+    assert restate_days(spark, summary, ledger, odd_readings) == 3
+    assert restate_days(spark, summary, ledger, odd_readings) == 0
+    got = {tuple(r[:4]): r for r in spark.read.parquet(summary).collect()}
+    want = {tuple(r[:4]): r for r in daily_summary_of(odd_readings).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert got[k]["value_count"] == w["value_count"] and got[k]["value_sum_sq"] == w["value_sum_sq"]
+
+
+def test_replayed_merge_is_not_counted_twice(spark):
+    from sensorium.functions.stats import merge_stat_columns as merge
+
+    path = output_folder(spark, "replay")
+    rows = spark.createDataFrame(
+        [(dt.date(2025, 1, 1), "s", "d", "m", 2, 1.0, 0.0, 2.0, 1.4142135623730951, 4.0)],
+        "day date, site string, device string, metric string, value_count bigint, value_mean double, "
+        "value_min double, value_max double, value_std double, value_sum_sq double",
+    )
+    keys = ["day", "site", "device", "metric"]
+    for seq in (1, 2, 2):
+        store.merge_into_partitions(spark, path, rows, "day", seq, lambda r: merge(r, keys))
+    got = spark.read.parquet(path).first()
+    assert got["value_count"] == 4 and got["value_sum_sq"] == 8.0

@@ -273,8 +273,9 @@ def test_restating_a_file_twice_changes_nothing(spark, odd_readings):
     assert restate_days(spark, summary, ledger, early) == 2
     assert restate_days(spark, summary, ledger, odd_readings) == 3
     assert restate_days(spark, summary, ledger, odd_readings) == 0
-    got = {tuple(r[:4]): r for r in spark.read.parquet(summary).collect()}
-    want = {tuple(r[:4]): r for r in daily_summary_of(odd_readings).collect()}
+    cols = ["day", "site", "device", "metric", "value_count", "value_sum_sq"]
+    got = {tuple(r[:4]): r for r in spark.read.parquet(summary).select(*cols).collect()}
+    want = {tuple(r[:4]): r for r in daily_summary_of(odd_readings).select(*cols).collect()}
     assert got.keys() == want.keys()
     for k, w in want.items():
         assert got[k]["value_count"] == w["value_count"] and got[k]["value_sum_sq"] == w["value_sum_sq"]

@@ -365,3 +365,107 @@ c AS (SELECT q.*, CASE WHEN (s_text IS NOT NULL AND req_start IS NULL) OR (e_tex
       FROM q LEFT JOIN n USING (request_id))
 SELECT request_id, req_start AS start_time, req_end AS end_time, reason IS NULL AS valid, reason FROM c
 """
+
+
+def _merged_parts(parts: str, keys: str) -> str:
+    """Merge summary rows of disjoint readings per ``keys``: counts and sums of squares add,
+    the mean is weighted by the counts of parts that have one, and the deviation pools each
+    part's spread with the spread of its mean around the merged mean."""
+    return f"""
+WITH p AS (SELECT *, CASE WHEN value_mean IS NOT NULL THEN value_count ELSE 0 END AS w FROM {parts}),
+d AS (SELECT *, sum(CASE WHEN w > 0 THEN w * value_mean END) OVER (PARTITION BY {keys})
+                / nullif(sum(w) OVER (PARTITION BY {keys}), 0) AS mm
+      FROM p)
+SELECT {keys},
+       sum(value_count) AS value_count,
+       CASE WHEN sum(w) > 0 THEN any_value(mm) END AS value_mean,
+       min(value_min) AS value_min, max(value_max) AS value_max,
+       CASE WHEN sum(w) > 1 THEN sqrt(greatest(sum(CASE WHEN w > 0 THEN
+            coalesce((w - 1) * value_std * value_std, 0)
+            + w * (value_mean - mm) * (value_mean - mm) END), 0) / (sum(w) - 1)) END
+         AS value_std,
+       sum(value_sum_sq) AS value_sum_sq
+FROM d GROUP BY {keys}
+"""
+
+
+_SUMMARY_COLUMNS = "site, device, metric, value_count, value_mean, value_min, value_max, value_std, value_sum_sq"
+
+ARCHIVE_METRIC_TOTALS_SQL = _merged_parts("day_summaries", "metric")
+
+SUMMARY_WITH_ARCHIVE_SQL = _merged_parts(
+    f"""(SELECT {_SUMMARY_COLUMNS} FROM ({SERIES_SUMMARY_SQL}) cur
+         UNION ALL SELECT {_SUMMARY_COLUMNS} FROM day_summaries) AS parts""",
+    "site, device, metric",
+)
+
+YEAR_OVER_YEAR_MEANS_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+a AS (SELECT site, device, metric, sum(value_count) AS n,
+             sum(CASE WHEN value_mean IS NOT NULL THEN value_count * value_mean END)
+               / nullif(sum(CASE WHEN value_mean IS NOT NULL THEN value_count ELSE 0 END), 0) AS m
+      FROM day_summaries WHERE day >= DATE '2024-01-01' AND day < DATE '2025-01-01'
+      GROUP BY site, device, metric),
+c AS (SELECT site, device, metric, count(value) AS n, avg(value) AS m
+      FROM r WHERE {_KEYED}
+        AND time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+      GROUP BY site, device, metric)
+SELECT coalesce(a.site, c.site) AS site, coalesce(a.device, c.device) AS device,
+       coalesce(a.metric, c.metric) AS metric,
+       coalesce(a.n, 0) AS count_2024, CASE WHEN a.n > 0 THEN a.m END AS mean_2024,
+       coalesce(c.n, 0) AS count_2025, CASE WHEN c.n > 0 THEN c.m END AS mean_2025,
+       (CASE WHEN c.n > 0 THEN c.m END) - (CASE WHEN a.n > 0 THEN a.m END) AS mean_change
+FROM a FULL OUTER JOIN c ON a.site = c.site AND a.device = c.device AND a.metric = c.metric
+"""
+
+TOP10_AVG_PER_SITE_SQL = f"""
+SELECT site, rank, device, metric, value_count, value_mean FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY value_mean DESC NULLS LAST, device, metric)
+                 AS INTEGER) AS rank
+  FROM ({SERIES_SUMMARY_SQL}) s) t
+WHERE rank <= 10
+"""
+
+ATTACH_STATS_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS})
+SELECT time, site, device, metric, unit, value,
+       avg(value) OVER w AS value_mean, stddev_samp(value) OVER w AS value_std
+FROM r WHERE {_KEYED}
+WINDOW w AS (PARTITION BY site, device, metric)
+"""
+
+SUMMARY_ROLLUP_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+k AS (SELECT * FROM r WHERE {_KEYED})
+SELECT 1 AS level, NULL AS site, NULL AS device, metric, {_STATS} FROM k GROUP BY metric
+UNION ALL
+SELECT 2 AS level, site, NULL AS device, metric, {_STATS} FROM k GROUP BY metric, site
+UNION ALL
+SELECT 3 AS level, site, device, metric, {_STATS} FROM k GROUP BY metric, site, device
+"""
+
+TOP_OUTLIERS_BY_DEVIATION_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+k AS (SELECT * FROM r WHERE {_KEYED}),
+s AS (SELECT site, device, metric, avg(value) AS m, stddev_samp(value) AS sd,
+             min(value) AS lo, max(value) AS hi
+      FROM k GROUP BY site, device, metric),
+o AS (SELECT k.time, k.site, k.device, k.metric, k.value, k.unit, abs(k.value - s.m) / s.sd AS z
+      FROM k JOIN s USING (site, device, metric)
+      WHERE k.value IS NOT NULL AND s.lo < s.hi AND abs(k.value - s.m) > 3 * s.sd)
+SELECT CAST(row_number() OVER (ORDER BY z DESC, time, site, device, metric, value) AS INTEGER) AS rank,
+       time, site, device, metric, value, unit, z
+FROM o ORDER BY rank LIMIT 100
+"""
+
+METRIC_SPELLINGS_SQL = """
+SELECT r.metric, count(*) AS row_count, coalesce(any_value(a.canonical), r.metric) AS canonical,
+       coalesce(any_value(a.canonical), r.metric) <> r.metric AS renamed
+FROM readings r LEFT JOIN metric_aliases a ON r.metric = a.alias
+WHERE r.metric IS NOT NULL GROUP BY r.metric
+"""
+
+CANONICAL_METRIC_FILTER_SQL = """
+SELECT time, site, device, 'temperature' AS metric, unit, value, source_file
+FROM readings WHERE metric IN ('temp', 'temperature')
+"""

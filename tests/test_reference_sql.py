@@ -50,6 +50,15 @@ CASES = [
     (request_jobs.request_top10_avg, sql.REQUEST_TOP10_AVG_SQL, False),
     (request_jobs.request_outlier_counts, sql.REQUEST_OUTLIER_COUNTS_SQL, False),
     (request_jobs.request_validation, sql.REQUEST_VALIDATION_SQL, False),
+    (summary_jobs.archive_metric_totals, sql.ARCHIVE_METRIC_TOTALS_SQL, False),
+    (summary_jobs.summary_with_archive, sql.SUMMARY_WITH_ARCHIVE_SQL, False),
+    (summary_jobs.year_over_year_means, sql.YEAR_OVER_YEAR_MEANS_SQL, False),
+    (summary_jobs.top10_avg_per_site, sql.TOP10_AVG_PER_SITE_SQL, False),
+    (outlier_jobs.attach_stats, sql.ATTACH_STATS_SQL, False),
+    (summary_jobs.summary_rollup, sql.SUMMARY_ROLLUP_SQL, False),
+    (outlier_jobs.top_outliers_by_deviation, sql.TOP_OUTLIERS_BY_DEVIATION_SQL, True),
+    (summary_jobs.metric_spellings, sql.METRIC_SPELLINGS_SQL, False),
+    (summary_jobs.canonical_metric_filter, sql.CANONICAL_METRIC_FILTER_SQL, False),
 ]
 
 

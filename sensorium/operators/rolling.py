@@ -17,6 +17,7 @@ from sensorium.functions.columns import clean_value
 from sensorium.functions.stats import SERIES_KEYS
 
 DAY_SECONDS = 86400
+MICROS = 1_000_000
 
 
 def rolling_outliers(
@@ -33,13 +34,13 @@ def rolling_outliers(
         readings.dropna(subset=[*keys, "time"])
         .withColumn("value", clean_value("value"))
         .filter(F.col("value").isNotNull())
-        .withColumn("__t", F.unix_seconds("time"))
-        .withColumn("__bucket", F.floor(F.col("__t") / DAY_SECONDS))
+        .withColumn("__t", F.unix_micros("time"))
+        .withColumn("__bucket", F.floor(F.col("__t") / (DAY_SECONDS * MICROS)))
     )
     own = kept.withColumn("__own", F.lit(True))
     context = kept.withColumn("__bucket", F.col("__bucket") + 1).withColumn("__own", F.lit(False))
     both = own.unionByName(context)
-    w = Window.partitionBy(*keys, "__bucket").orderBy("__t").rangeBetween(-window_seconds, -1)
+    w = Window.partitionBy(*keys, "__bucket").orderBy("__t").rangeBetween(-window_seconds * MICROS, -1)
     scored = (
         both.withColumn("window_count", F.count("value").over(w).cast("long"))
         .withColumn("window_mean", F.avg("value").over(w))

@@ -52,7 +52,8 @@ def assign_islands(
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
-    return F.unix_seconds(later) - F.unix_seconds(earlier)
+    """Seconds from ``earlier`` to ``later``, sub-second parts included."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
 def gaps(df: DataFrame, keys: Sequence[str], min_seconds: int = 3600) -> DataFrame:

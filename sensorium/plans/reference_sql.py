@@ -469,3 +469,56 @@ CANONICAL_METRIC_FILTER_SQL = """
 SELECT time, site, device, 'temperature' AS metric, unit, value, source_file
 FROM readings WHERE metric IN ('temp', 'temperature')
 """
+
+SERIES_GAPS_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+t AS (SELECT DISTINCT site, device, metric, time FROM r WHERE time IS NOT NULL AND {_KEYED}),
+l AS (SELECT *, lag(time) OVER (PARTITION BY site, device, metric ORDER BY time) AS prev FROM t)
+SELECT site, device, metric, prev AS gap_start, time AS gap_end,
+       CAST((epoch_us(time) - epoch_us(prev)) // 1000000 AS BIGINT) AS gap_seconds
+FROM l WHERE prev IS NOT NULL AND epoch_us(time) - epoch_us(prev) > 3600000000
+"""
+
+DEVICE_SESSIONS_SQL = """
+WITH t AS (SELECT device, time FROM readings WHERE device IS NOT NULL AND time IS NOT NULL),
+l AS (SELECT *, lag(time) OVER (PARTITION BY device ORDER BY time) AS prev FROM t),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY device ORDER BY time ROWS UNBOUNDED PRECEDING) AS session
+      FROM l)
+SELECT device, min(time) AS session_start, max(time) AS session_end, count(*) AS row_count
+FROM s GROUP BY device, session
+"""
+
+STUCK_RUNS_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+k AS (SELECT site, device, metric, time, value FROM r WHERE time IS NOT NULL AND {_KEYED} AND value IS NOT NULL),
+l AS (SELECT *, lag(value) OVER (PARTITION BY site, device, metric ORDER BY time, value) AS prev FROM k),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> value THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY site, device, metric ORDER BY time, value ROWS UNBOUNDED PRECEDING) AS run
+      FROM l)
+SELECT site, device, metric, min(time) AS run_start, max(time) AS run_end, count(*) AS run_length,
+       any_value(value) AS value
+FROM g GROUP BY site, device, metric, run HAVING count(*) >= 10
+"""
+
+SERIES_TREND_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+k AS (SELECT site, device, metric, time, value,
+             (epoch_us(time) - epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00')) / 86400000000.0 AS x
+      FROM r WHERE time IS NOT NULL AND {_KEYED} AND value IS NOT NULL)
+SELECT site, device, metric, regr_slope(value, x) AS slope_per_day, regr_intercept(value, x) AS intercept,
+       count(*) AS point_count
+FROM k GROUP BY site, device, metric HAVING min(time) < max(time)
+"""
+
+DATA_QUALITY_PROFILE_SQL = """
+SELECT 'time' AS column_name, count(*) AS row_count, count(*) - count(time) AS null_count,
+       0 AS nan_count, count(DISTINCT time) AS distinct_count FROM readings
+UNION ALL SELECT 'site', count(*), count(*) - count(site), 0, count(DISTINCT site) FROM readings
+UNION ALL SELECT 'device', count(*), count(*) - count(device), 0, count(DISTINCT device) FROM readings
+UNION ALL SELECT 'metric', count(*), count(*) - count(metric), 0, count(DISTINCT metric) FROM readings
+UNION ALL SELECT 'unit', count(*), count(*) - count(unit), 0, count(DISTINCT unit) FROM readings
+UNION ALL SELECT 'value', count(*), count(*) - count(value), count(*) FILTER (WHERE isnan(value)),
+       count(DISTINCT value) FROM readings
+UNION ALL SELECT 'source_file', count(*), count(*) - count(source_file), 0, count(DISTINCT source_file) FROM readings
+"""

@@ -295,3 +295,29 @@ def test_replayed_merge_is_not_counted_twice(spark):
         store.merge_into_partitions(spark, path, rows, "day", seq, lambda r: merge(r, keys))
     got = spark.read.parquet(path).first()
     assert got["value_count"] == 4 and got["value_sum_sq"] == 8.0
+
+
+def test_silences_count_sub_second_parts(spark):
+    """A silence of 3600.5 s is a gap and one of 1800.5 s splits a session; 3600 s and 1800 s do not."""
+    import datetime as dt
+
+    from sensorium.operators.sequences import gaps, sessions
+
+    t0 = dt.datetime(2025, 3, 1, 0, 0, 0)
+    times = [
+        t0,
+        t0 + dt.timedelta(seconds=3600),
+        t0 + dt.timedelta(seconds=7200, microseconds=500_000),
+        t0 + dt.timedelta(seconds=9000, microseconds=500_000),
+        t0 + dt.timedelta(seconds=10801),
+    ]
+    df = spark.createDataFrame([("s", "d", "m", t) for t in times], "site string, device string, metric string, time timestamp")
+    found = gaps(df, ["site", "device", "metric"], 3600).collect()
+    assert [(r.gap_start, r.gap_end, r.gap_seconds) for r in found] == [(times[1], times[2], 3600)]
+    split = sorted(sessions(df, ["device"], 1800).collect(), key=lambda r: r.session_start)
+    assert [(r.session_start, r.session_end, r.row_count) for r in split] == [
+        (times[0], times[0], 1),
+        (times[1], times[1], 1),
+        (times[2], times[3], 2),
+        (times[4], times[4], 1),
+    ]

@@ -59,6 +59,11 @@ CASES = [
     (outlier_jobs.top_outliers_by_deviation, sql.TOP_OUTLIERS_BY_DEVIATION_SQL, True),
     (summary_jobs.metric_spellings, sql.METRIC_SPELLINGS_SQL, False),
     (summary_jobs.canonical_metric_filter, sql.CANONICAL_METRIC_FILTER_SQL, False),
+    (series_jobs.series_gaps, sql.SERIES_GAPS_SQL, False),
+    (series_jobs.device_sessions, sql.DEVICE_SESSIONS_SQL, False),
+    (series_jobs.stuck_runs, sql.STUCK_RUNS_SQL, False),
+    (series_jobs.series_trend, sql.SERIES_TREND_SQL, False),
+    (series_jobs.data_quality_profile, sql.DATA_QUALITY_PROFILE_SQL, False),
 ]
 
 

@@ -522,3 +522,83 @@ UNION ALL SELECT 'value', count(*), count(*) - count(value), count(*) FILTER (WH
        count(DISTINCT value) FROM readings
 UNION ALL SELECT 'source_file', count(*), count(*) - count(source_file), 0, count(DISTINCT source_file) FROM readings
 """
+
+VALUE_HISTOGRAM_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+k AS (SELECT metric, value FROM r WHERE metric IS NOT NULL AND value IS NOT NULL),
+b AS (SELECT metric, min(value) AS lo, max(value) AS hi FROM k GROUP BY metric),
+c AS (SELECT k.metric,
+             CASE WHEN b.hi = b.lo THEN 0
+                  ELSE least(CAST(floor(20 * (k.value - b.lo) / (b.hi - b.lo)) AS INTEGER), 19) END AS bin,
+             count(*) AS n
+      FROM k JOIN b USING (metric) GROUP BY ALL),
+g AS (SELECT b.metric, b.lo, b.hi, CAST(t.i AS INTEGER) AS bin FROM b CROSS JOIN range(20) AS t(i))
+SELECT g.metric, g.bin, g.lo + g.bin * (g.hi - g.lo) / 20 AS bin_low,
+       g.lo + (g.bin + 1) * (g.hi - g.lo) / 20 AS bin_high, coalesce(c.n, 0) AS row_count
+FROM g LEFT JOIN c USING (metric, bin)
+"""
+
+METRIC_CORRELATION_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}),
+k AS (SELECT * FROM r WHERE time IS NOT NULL AND {_KEYED} AND value IS NOT NULL
+        AND metric IN ('temperature', 'humidity')),
+h AS (SELECT site, device, date_trunc('hour', time) AS hour,
+             avg(value) FILTER (WHERE metric = 'temperature') AS x,
+             avg(value) FILTER (WHERE metric = 'humidity') AS y
+      FROM k GROUP BY ALL),
+p AS (SELECT * FROM h WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT site, count(*) AS pair_count,
+       CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM p GROUP BY site
+"""
+
+
+def _compare(column: str, literal: str) -> str:
+    """One stored condition on ``column``; missing values meet only ``!=``."""
+    return f"""CASE p.op WHEN '==' THEN coalesce({column} = {literal}, false)
+                WHEN '!=' THEN {column} IS NULL OR {column} <> {literal}
+                WHEN '>' THEN coalesce({column} > {literal}, false)
+                WHEN '>=' THEN coalesce({column} >= {literal}, false)
+                WHEN '<' THEN coalesce({column} < {literal}, false)
+                WHEN '<=' THEN coalesce({column} <= {literal}, false) END"""
+
+
+_TEXT_COLUMN = """CASE p.column_name WHEN 'site' THEN r.site WHEN 'device' THEN r.device
+                      WHEN 'metric' THEN r.metric WHEN 'unit' THEN r.unit
+                      WHEN 'source_file' THEN r.source_file END"""
+
+# Per stored set: whether it can run, and for each reading whether it meets every condition.
+_PREDICATE_MATCHES = f"""
+WITH p AS (SELECT DISTINCT set_id, position, column_name, op, literal, literal_type FROM predicates),
+v AS (SELECT set_id,
+             bool_and(column_name IN ('time', 'site', 'device', 'metric', 'unit', 'value', 'source_file')
+                      AND coalesce(op IN ('==', '!=', '>', '>=', '<', '<='), false)) AS valid
+      FROM p GROUP BY set_id),
+r AS (SELECT row_number() OVER () AS rid, time, site, device, metric, unit,
+             CASE WHEN isnan(value) THEN NULL ELSE value END AS value, source_file, value AS raw_value
+      FROM readings),
+c AS (SELECT p.set_id, r.rid,
+             CASE p.column_name
+               WHEN 'time' THEN {_compare("r.time", "strptime(p.literal, '%Y-%m-%d %H:%M:%S %z UTC')")}
+               WHEN 'value' THEN {_compare("r.value", "CAST(p.literal AS DOUBLE)")}
+               ELSE {_compare(_TEXT_COLUMN, "p.literal")} END AS ok
+      FROM p JOIN v USING (set_id) CROSS JOIN r WHERE v.valid),
+m AS (SELECT set_id, rid FROM c GROUP BY set_id, rid HAVING bool_and(ok))
+"""
+
+PREDICATE_SET_COUNTS_SQL = f"""
+{_PREDICATE_MATCHES}
+SELECT v.set_id, v.valid, CASE WHEN v.valid THEN count(m.rid) END AS rows_kept
+FROM v LEFT JOIN m USING (set_id) GROUP BY v.set_id, v.valid
+"""
+
+def filter_set_sql(set_id: int) -> str:
+    """The readings rows kept by stored predicate set ``set_id``, values as stored."""
+    return f"""
+{_PREDICATE_MATCHES}
+SELECT r.time, r.site, r.device, r.metric, r.unit, r.raw_value AS value, r.source_file
+FROM m JOIN r USING (rid) WHERE m.set_id = {int(set_id)}
+"""
+
+
+FILTER_ALL_SQL = filter_set_sql(1)

@@ -64,6 +64,10 @@ CASES = [
     (series_jobs.stuck_runs, sql.STUCK_RUNS_SQL, False),
     (series_jobs.series_trend, sql.SERIES_TREND_SQL, False),
     (series_jobs.data_quality_profile, sql.DATA_QUALITY_PROFILE_SQL, False),
+    (series_jobs.value_histogram, sql.VALUE_HISTOGRAM_SQL, False),
+    (series_jobs.metric_correlation, sql.METRIC_CORRELATION_SQL, False),
+    (filter_jobs.predicate_set_counts, sql.PREDICATE_SET_COUNTS_SQL, False),
+    (filter_jobs.filter_all_job, sql.FILTER_ALL_SQL, False),
 ]
 
 
@@ -76,3 +80,21 @@ def test_job_matches_reference_sql(spark, data_root, scale, job, statement, orde
     con = duck(tables)
     expected = [tuple(norm_value(v) for v in r) for r in con.execute(statement).fetchall()]
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+def test_every_stored_predicate_set(spark, data_root):
+    """Each valid stored set keeps the rows its SQL keeps; each invalid set fails before returning rows."""
+    tables = os.path.join(data_root, "odd")
+    con = duck(tables)
+    verdicts = con.execute(
+        "SELECT set_id, valid FROM (" + sql.PREDICATE_SET_COUNTS_SQL + ") s ORDER BY set_id"
+    ).fetchall()
+    assert any(not ok for _, ok in verdicts)
+    for set_id, ok in verdicts:
+        if not ok:
+            with pytest.raises(ValueError):
+                filter_jobs.filter_by_predicate_set(spark, tables, set_id).collect()
+            continue
+        actual = rows_of(filter_jobs.filter_by_predicate_set(spark, tables, set_id))
+        expected = [tuple(norm_value(v) for v in r) for r in con.execute(sql.filter_set_sql(set_id)).fetchall()]
+        assert_same_rows(actual, expected)

@@ -602,3 +602,29 @@ FROM m JOIN r USING (rid) WHERE m.set_id = {int(set_id)}
 
 
 FILTER_ALL_SQL = filter_set_sql(1)
+
+# Repeated three-sigma clipping: every step carries all readings with the round that
+# removed them (NULL while they remain); statistics use the remaining readings only.
+# The recursion ends after the first step that removes nothing.
+SIGMA_CLIPPED_OUTLIERS_SQL = f"""
+WITH RECURSIVE
+base AS (SELECT row_number() OVER () AS rid, time, site, device, metric, value, unit
+         FROM ({NORMALIZED_READINGS}) n WHERE {_KEYED} AND value IS NOT NULL),
+clip(rid, time, site, device, metric, value, unit, removed, step, changed) AS (
+  SELECT rid, time, site, device, metric, value, unit, CAST(NULL AS INTEGER), 0, true FROM base
+  UNION ALL
+  SELECT rid, time, site, device, metric, value, unit, removed, step, bool_or(removed = step) OVER () FROM (
+    SELECT rid, time, site, device, metric, value, unit, step + 1 AS step,
+           CASE WHEN removed IS NULL AND lo < hi AND sd IS NOT NULL AND abs(value - m) > 3 * sd THEN step + 1
+                ELSE removed END AS removed
+    FROM (SELECT *,
+                 avg(value) FILTER (WHERE removed IS NULL) OVER w AS m,
+                 stddev_samp(value) FILTER (WHERE removed IS NULL) OVER w AS sd,
+                 min(value) FILTER (WHERE removed IS NULL) OVER w AS lo,
+                 max(value) FILTER (WHERE removed IS NULL) OVER w AS hi
+          FROM clip WHERE changed
+          WINDOW w AS (PARTITION BY site, device, metric)) x) y
+)
+SELECT time, site, device, metric, value, unit, removed AS round
+FROM clip WHERE step = (SELECT max(step) FROM clip) AND removed IS NOT NULL
+"""

@@ -68,6 +68,7 @@ CASES = [
     (series_jobs.metric_correlation, sql.METRIC_CORRELATION_SQL, False),
     (filter_jobs.predicate_set_counts, sql.PREDICATE_SET_COUNTS_SQL, False),
     (filter_jobs.filter_all_job, sql.FILTER_ALL_SQL, False),
+    (outlier_jobs.sigma_clipped_outliers, sql.SIGMA_CLIPPED_OUTLIERS_SQL, False),
 ]
 
 

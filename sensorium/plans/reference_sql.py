@@ -483,7 +483,7 @@ DEVICE_SESSIONS_SQL = """
 WITH t AS (SELECT device, time FROM readings WHERE device IS NOT NULL AND time IS NOT NULL),
 l AS (SELECT *, lag(time) OVER (PARTITION BY device ORDER BY time) AS prev FROM t),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY device ORDER BY time ROWS UNBOUNDED PRECEDING) AS session
+                  OVER (PARTITION BY device ORDER BY time) AS session
       FROM l)
 SELECT device, min(time) AS session_start, max(time) AS session_end, count(*) AS row_count
 FROM s GROUP BY device, session
@@ -494,7 +494,7 @@ WITH r AS ({NORMALIZED_READINGS}),
 k AS (SELECT site, device, metric, time, value FROM r WHERE time IS NOT NULL AND {_KEYED} AND value IS NOT NULL),
 l AS (SELECT *, lag(value) OVER (PARTITION BY site, device, metric ORDER BY time, value) AS prev FROM k),
 g AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> value THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY site, device, metric ORDER BY time, value ROWS UNBOUNDED PRECEDING) AS run
+                  OVER (PARTITION BY site, device, metric ORDER BY time, value) AS run
       FROM l)
 SELECT site, device, metric, min(time) AS run_start, max(time) AS run_end, count(*) AS run_length,
        any_value(value) AS value

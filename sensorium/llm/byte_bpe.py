@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import numbered
+from sensorium.llm.common import numbered, slices
 
 # Code points whose boundaries are found in one go, and tokens decoded in one go.
 SCAN_CHARS = 1 << 20
 DECODE_TOKENS = 1 << 18
 # Pieces whose ids a task remembers.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 BLOCK = 256
 # A space before a visible character always starts a piece, so long texts are cut there.
 CUT = re.compile(r" (?=\S)")
@@ -47,7 +47,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = parse_ranks(ranks)
         pieces, lengths = PieceIds(vocabulary), _token_lengths(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             ids = encode_texts((t.as_py() or "" for t in batch.column("text")), pieces)
             ends = (np.cumsum(lengths[np.frombuffer(i, "<u4")], dtype="<u4").tobytes() for i in ids)
             columns = [batch.column("row"), batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())]
@@ -68,7 +68,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
         # The vocabulary is in the order of its file, which need not be that of the ids.
         order = np.fromiter(vocabulary.values(), np.int64, len(vocabulary))
         starts[order] = np.cumsum(lengths[order]) - lengths[order]
-        for batch in batches:
+        for batch in slices(batches):
             texts = [
                 _join_tokens(np.frombuffer(i.as_buffer(), "<u4"), np.frombuffer(e.as_buffer(), "<u4"), letters, starts, lengths)
                 for i, e in zip(batch.column("ids"), batch.column("ends"))

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +53,10 @@ def word_chunks(text: bytes, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
         if words := text[start:end].split():
             yield words
         start = end
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in small steps, so that few texts are worked on at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

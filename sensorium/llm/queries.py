@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm import byte_bpe, exact_copies, mixing, quality, simhash, web_archive
+from sensorium.llm import (
+    byte_bpe,
+    exact_copies,
+    licenses,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    toxicity,
+    web_archive,
+)
 from sensorium.operators.materialize import ensure_checkpoint_dir
 
 
@@ -30,6 +41,29 @@ def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     return simhash.near_duplicates(documents(spark, tables)).select("doc_id", "fingerprint", "component_id", "kept")
 
 
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that documents state, and where."""
+    return licenses.scan_licenses(documents(spark, tables)).drop("row")
+
+
+def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines to remove because an earlier line has the same or nearly the same words."""
+    return line_dedup.repeated_lines(documents(spark, tables)).select("doc_id", "line", "line_id", "first_line_id")
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that are more likely toxic than not, by a chain from low quality to toxicity."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    found = toxicity.classify(documents(spark, tables), labels, ["low_quality", "toxic"])
+    return found.where("toxic >= 0.5").select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document names e-mail and network addresses, cards and phones."""
+    found = personal_data.find_personal_data(documents(spark, tables))
+    return found.withColumn("base_sha256", F.sha2("base", 256)).drop("row", "base")
+
+
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and the one that stays."""
     return exact_copies.exact_copies(documents(spark, tables)).drop("row")

@@ -23,8 +23,8 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(?P<domain>@[A-Za-z0-9-]++(?:\.[A-Za-z0-9
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Other runs that may be a number of a person, not part of a word.
-NUMBER = re.compile(r"(?<![\w+])[(0-9][ ().0-9-]{5,}+(?<=[0-9])(?!\w)")
+# Other runs that may be a number of a person: digits with single signs between them.
+NUMBER = re.compile(r"(?<![\w+])[(0-9](?:[()0-9]|[ .-](?=[(0-9]))*+")
 
 # Digits at the end of two mentions that make them similar; more are not compared.
 SHARED_DIGITS = 7
@@ -68,17 +68,23 @@ def find_personal_data(docs: DataFrame, rounds: int = 5, least_belief: float = 0
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, mentions``: the personal data and the other number-like runs of each text."""
+    """``row, doc_id, mentions, agree, differ``: personal data and other number-like runs of each text.
+
+    ``agree`` counts the later mentions that have the kind of an earlier one with the same
+    digits at the end, and ``differ`` those that have another.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("kind", pa.int32()), ("shape", pa.string()), ("digits", pa.string())])
         for batch in slices(batches):
-            mentions = pa.array([text_mentions(t.as_py() or "") for t in batch.column("text")], pa.list_(item))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), mentions], ["row", "doc_id", "mentions"])
+            mentions = [text_mentions(t.as_py() or "") for t in batch.column("text")]
+            agree, differ = np.array([_agreement(m) for m in mentions], np.int64).reshape(-1, 2).T.copy()
+            columns = [batch.column("row"), batch.column("doc_id"), pa.array(mentions, pa.list_(item)), pa.array(agree), pa.array(differ)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "mentions", "agree", "differ"])
 
     texts = numbered(docs.select("doc_id", "text")).select("row", "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(found, f"row long, doc_id {kind}, mentions array<struct<{MENTION.replace(' ', ':').replace(',:', ',')}>>")
+    return texts.mapInArrow(found, f"row long, doc_id {kind}, mentions array<struct<{MENTION.replace(' ', ':').replace(',:', ',')}>>, agree long, differ long")
 
 
 def text_mentions(text: str) -> list[dict]:
@@ -88,16 +94,30 @@ def text_mentions(text: str) -> list[dict]:
     spans += [(*m.span(), 2) for m in CARD.finditer(text) if is_card(m[0])]
     if "+" in text:
         spans += [(*m.span(), 3) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-    taken = sorted(spans)
+    taken, nth, covered = sorted(spans), 0, 0
     for m in NUMBER.finditer(text):
-        if len(_digits(m[0])) >= SHARED_DIGITS and not any(a < m.end() and m.start() < b for a, b, _ in taken):
-            spans.append((*m.span(), NONE))
+        run = m[0].rstrip(" ().-")
+        start, end = m.start(), m.start() + len(run)
+        while nth < len(taken) and taken[nth][0] < end:
+            covered, nth = max(covered, taken[nth][1]), nth + 1
+        if covered <= start and len(_digits(run)) >= SHARED_DIGITS and not text[end : end + 1].isalnum():
+            spans.append((start, end, NONE))
     return [
         {"start": a, "stop": b, "kind": k, "shape": _shape(text[a:b]), "digits": _digits(text[a:b])}
         for a, b, k in sorted(spans, key=lambda s: (s[0], s[2]))
     ]
 
 
+def _agreement(mentions: list[dict]) -> tuple[int, int]:
+    firsts, counts = {}, [0, 0]
+    for m in mentions:
+        if m["kind"] != NONE and len(m["digits"]) >= SHARED_DIGITS:
+            first = firsts.setdefault(m["digits"][-SHARED_DIGITS:], m)
+            if first["stop"] <= m["start"]:
+                counts[first["kind"] != m["kind"]] += 1
+    return counts[0], counts[1]
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     at = text.find("@")
     while at >= 0:
@@ -135,26 +155,23 @@ def _shape(text: str) -> str:
 def learn_potentials(mentions: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """Log potentials for shapes, neighbours and similar runs, from counts over all texts.
 
-    Each factor is fitted by itself, for which the counts suffice.  Mentions are those that
-    the patterns find.  Only shapes that the patterns give a kind come to the driver; the
+    Each factor is fitted by itself, for which the counts suffice.  That of similar runs
+    comes from the mentions that the patterns find, since a run that they miss says nothing
+    about its kind.  Only shapes that the patterns give a kind come to the driver; the
     lengths of their groups bound their number.
     """
     each = mentions.select(F.explode("mentions").alias("m")).select("m.*")
     counted = each.groupBy("shape").agg(*[F.sum((F.col("kind") == k).cast("long")).alias(f"k{k}") for k in range(NONE + 1)])
     known = counted.where(" + ".join(f"k{k}" for k in range(NONE)) + " > 0")
     shapes = {r["shape"]: _log_odds(np.array(r[1:], float)) for r in known.toLocalIterator()}
-    pairs = F.zip_with(
-        "mentions",
-        F.slice("mentions", F.lit(2), F.greatest(F.size("mentions") - 1, F.lit(0))),
-        lambda x, y: F.struct(
-            x["kind"].alias("a"), y["kind"].alias("b"),
-            (F.right(x["digits"], F.lit(SHARED_DIGITS)) == F.right(y["digits"], F.lit(SHARED_DIGITS))).alias("same"),
-        ),
-    )
-    near, similar = np.ones((NONE + 1, NONE + 1)), np.ones((NONE + 1, NONE + 1))
-    for a, b, same, n in mentions.select(F.inline(pairs)).where("b is not null").groupBy("a", "b", "same").count().collect():
-        (similar if same else near)[[a, b], [b, a]] += n
-    return shapes, _association(near), _association(similar)
+    following = F.slice("mentions", F.lit(2), F.greatest(F.size("mentions") - 1, F.lit(0)))
+    pairs = F.zip_with("mentions", following, lambda x, y: F.struct(x["kind"].alias("a"), y["kind"].alias("b")))
+    near = np.ones((NONE + 1, NONE + 1))
+    for a, b, n in mentions.select(F.inline(pairs)).where("b is not null").groupBy("a", "b").count().collect():
+        near[[a, b], [b, a]] += n
+    agree, differ = mentions.agg(F.sum("agree"), F.sum("differ")).first()
+    similar = np.eye(NONE + 1) * np.log(((agree or 0) + 1) / ((differ or 0) + 1))
+    return shapes, _association(near), similar
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:

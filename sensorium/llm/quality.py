@@ -49,8 +49,8 @@ def host_failure_rates(counted: DataFrame) -> DataFrame:
     """``host, host_failures``: the failure rates of ``counted (host, base_failed)`` after shrinkage.
 
     The beta prior has the mean and the variance of the hosts' own rates, less the variance
-    that their sizes alone would give.  Where hosts do not differ beyond that, each gets the
-    overall rate.
+    that their sizes alone would give, and weighs as much as one document at least.  Where
+    hosts do not differ beyond that, each gets the overall rate.
     """
     hosts = counted.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("double")).alias("bad"))
     mean = F.col("all_bad") / F.col("all_n")
@@ -72,7 +72,7 @@ def host_failure_rates(counted: DataFrame) -> DataFrame:
     mean, variance = row["mean"] or 0.0, row["variance"] or 0.0
     if variance <= 0:
         return hosts.select("host", F.lit(mean).alias("host_failures"))
-    strength = max(mean * (1 - mean) / variance - 1, 0.0)
+    strength = max(mean * (1 - mean) / variance - 1, 1.0)
     return hosts.select("host", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_failures"))
 
 

@@ -10,6 +10,8 @@ from sensorium.llm.common import WHITE, numbered, stored
 # Words are counted by this many buckets of their hashes, whatever the size of the corpus.
 BUCKETS = 1 << 16
 HASH_BITS = 55
+# Bits of the array that keeps most lines without a candidate out of the shuffle.
+MARKS = 1 << 22
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -30,15 +32,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         "line_id", "doc_id", "line",
         F.xxhash64("ids").alias("key"),
         F.size("ids").alias("size"),
+        parity("ids").alias("parity"),
         F.slice("ids", F.lit(1), F.size("ids") - F.ceil(F.size("ids") * similarity).cast("int") + 1).alias("rarest"),
     ))
-    sets = stored(profile.groupBy("key", "size", "rarest").agg(F.min("line_id").alias("id")))
-    entries = stored(sets.select("id", "size", F.posexplode("rarest").alias("at", "word")))
+    sets = stored(profile.groupBy("key", "size", "parity", "rarest").agg(F.min("line_id").alias("id")))
+    entries = sets.select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
 
-    leaders = stored(entries.groupBy("word").agg(F.min("id").alias("id")))
-    leading = stored(entries.join(leaders, ["word", "id"]))
-    settled = _matches(lines, ranks, _candidates(entries, leading, similarity), similarity)
-    left = stored(entries.join(settled.select("id"), "id", "left_anti"))
+    holder = F.min(F.struct("id", "size", "parity", "at")).alias("holder")
+    leaders = entries.groupBy("word").agg(holder, F.count("*").alias("holders")).where("holders > 1").select("word", "holder.*")
+    settled = _matches(lines, ranks, _candidates(entries, leaders, similarity), similarity)
+    left = sets.join(settled, "id", "left_anti").select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
     matched = settled.unionByName(_matches(lines, ranks, _candidates(left, entries, similarity), similarity))
 
     firsts = stored(sets.join(matched, "id", "left").select("key", "size", F.coalesce("first", "id").alias("first_line_id")))
@@ -69,17 +72,29 @@ def ranked_words(words: Column, ranks: Column) -> Column:
     ).bitwiseXOR(F.shiftrightunsigned(h, 64 - HASH_BITS)))))
 
 
+def parity(ids: str) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it.
+
+    Sets that differ in n words differ in at most n of these bits.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(ids, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+
+
 def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``id, first`` whose sizes and common rare words allow the similarity."""
-    a, b = later.alias("a"), earlier.select("word", F.col("id").alias("first"), F.col("size").alias("n"), F.col("at").alias("place")).alias("b")
+    """Pairs ``id, first`` whose sizes, common rare words and parities allow the similarity."""
+    earlier = earlier.select(
+        "word", F.col("id").alias("first"), F.col("size").alias("n"), F.col("at").alias("place"), F.col("parity").alias("bits")
+    )
     least = F.ceil((F.col("size") + F.col("n")) * (similarity / (1 + similarity)) - 1e-9)
     # The rare words before the shared one can add at most the shorter run of them.
     possible = F.least(F.col("size") - F.col("at"), F.col("n") - F.col("place")) + F.least("at", "place")
     return (
-        a.join(b, "word")
+        later.join(earlier, "word")
         .where("first < id")
         .where((F.col("n") >= F.col("size") * similarity) & (F.col("size") >= F.col("n") * similarity))
         .where(possible >= least)
+        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("bits"))) <= F.col("size") + F.col("n") - 2 * least)
         .select("id", "first")
         .distinct()
     )
@@ -89,10 +104,22 @@ def _matches(lines: DataFrame, ranks: Column, pairs: DataFrame, similarity: floa
     """``id, first``: the first match of each ``id`` among ``pairs``, by whole sets of words."""
     pairs = stored(pairs)
     needed = pairs.select(F.explode(F.array("id", "first")).alias("line_id")).distinct()
-    sets = stored(lines.join(needed, "line_id", "left_semi").select("line_id", ranked_words(F.col("words"), ranks).alias("ids")))
+    sets = lines.where(_marked(needed)).join(needed, "line_id", "left_semi")
+    sets = stored(sets.select("line_id", ranked_words(F.col("words"), ranks).alias("ids")))
     met = pairs.join(sets.select(F.col("line_id").alias("id"), F.col("ids").alias("own")), "id").join(
         sets.select(F.col("line_id").alias("first"), "ids"), "first"
     )
     common = F.size(F.array_intersect("own", "ids"))
     alike = common >= similarity * (F.size("own") + F.size("ids") - common) - 1e-9
     return stored(met.where(alike).groupBy("id").agg(F.min("first").alias("first")))
+
+
+def _marked(needed: DataFrame) -> Column:
+    """True for each ``line_id`` in ``needed``, and for few others while these are under ``MARKS``."""
+    mark = F.pmod(F.xxhash64("line_id"), F.lit(MARKS))
+    place, bit = F.shiftright(mark, 6).cast("int"), mark.bitwiseAND(63).cast("int")
+    marks = ["0"] * (MARKS // 64)
+    for at, bits in needed.groupBy(place).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).collect():
+        marks[at] = str(bits)
+    known = F.split(F.lit(",".join(marks)), ",").cast("array<long>")
+    return F.call_function("shiftright", F.get(known, place), bit).bitwiseAND(1) == 1

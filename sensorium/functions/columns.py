@@ -37,6 +37,10 @@ def is_missing_value(c: str | Column = "value") -> Column:
     return c.isNull() | F.isnan(c)
 
 
+# Decimal numbers only: a cast alone would also take type suffixes and hexadecimal text.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def null_if_token(c: str | Column) -> Column:
     """NULL when the text is a missing-value token, else the text unchanged."""
     c = col_of(c)
@@ -50,7 +54,8 @@ def parse_reading_time(c: str | Column) -> Column:
 
 def parse_number(c: str | Column) -> Column:
     """Double from number text such as ``21.37``, ``20`` or ``4.6986E+00``; NULL if not a number."""
-    return col_of(c).try_cast("double")
+    c = col_of(c)
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def epoch_seconds(c: str | Column = "time") -> Column:

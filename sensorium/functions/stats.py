@@ -38,6 +38,7 @@ def value_stat_aggs(value: str | Column = "value") -> list[Column]:
 # Optional column of a stored summary: how many of its values the mean and deviation
 # stand for.  It equals value_count except where a merged part had a count but no mean.
 WEIGHT_COLUMN = "mean_weight"
+PARTS = 1024
 
 
 def merge_stat_columns(df: DataFrame, keys: Sequence[str], keep_weight: bool = False) -> DataFrame:
@@ -106,3 +107,14 @@ def merge_stat_columns(df: DataFrame, keys: Sequence[str], keep_weight: bool = F
     if keep_weight:
         out.append(F.col("__weight").cast("long").alias(WEIGHT_COLUMN))
     return merged.select(*out)
+
+
+def merge_in_parts(df: DataFrame, keys: Sequence[str], keep_weight: bool = False) -> DataFrame:
+    """:func:`merge_stat_columns` for coarse keys, of which one may hold a large share of all rows.
+
+    Rows are first merged within ``PARTS`` parts of each key, so that the last merge sees
+    no more than that many rows of a key.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(PARTS))
+    merged = merge_stat_columns(df.withColumn("__part", part), [*keys, "__part"], keep_weight=True)
+    return merge_stat_columns(merged, keys, keep_weight)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions.normalize import DEFAULT_ALIASES, normalize_metrics
-from sensorium.functions.stats import SERIES_KEYS, STAT_COLUMNS, merge_stat_columns, value_stat_aggs
+from sensorium.functions.stats import SERIES_KEYS, STAT_COLUMNS, merge_in_parts, merge_stat_columns, value_stat_aggs
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -82,7 +82,7 @@ def summary_rollup(readings: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALI
     summaries, which are small, instead of expanding every reading into three rows.
     """
     series = series_summary(readings, SERIES_KEYS, aliases)
-    by_site = merge_stat_columns(series, ["metric", "site"])
+    by_site = merge_in_parts(series, ["metric", "site"], keep_weight=True)
     by_metric = merge_stat_columns(by_site, ["metric"])
     cols = ["level", "site", "device", "metric", *STAT_COLUMNS]
     lvl3 = series.withColumn("level", F.lit(3))

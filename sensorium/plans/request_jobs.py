@@ -136,17 +136,16 @@ def write_request_reports(
     return targets
 
 
-def read_request_reports(spark: SparkSession, base: str, targets: dict[tuple[int, str], str]) -> DataFrame:
+def read_request_reports(spark: SparkSession, targets: dict[tuple[int, str], str]) -> DataFrame:
     """All written reports read back as one table with ``request_id`` and ``report``.
 
     Reports of one shape are read in a single scan; each row finds its request and
-    report from the folder its file lies in, through a broadcast join with the
-    small index of written folders.
+    report by the whole path of the folder its file lies in, spelt as in file URIs.
     """
-    root = base.rstrip("/") + "/"
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
     index = spark.createDataFrame(
-        [(rid, name, path[len(root):]) for (rid, name), path in targets.items()],
-        "request_id long, report string, rel string",
+        [(rid, name, to_path(path).toUri().getRawPath()) for (rid, name), path in targets.items()],
+        "request_id long, report string, folder string",
     )
     summary_ddl = ", ".join(
         [f"{k} string" for k in SERIES_KEYS] + ["value_count bigint"] + [f"{c} double" for c in STAT_COLUMNS[1:]]
@@ -158,10 +157,9 @@ def read_request_reports(spark: SparkSession, base: str, targets: dict[tuple[int
         if not paths:
             continue
         rows = read_written_csv(spark, paths, ddl).withColumn(
-            "__dir", F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+            "folder", F.regexp_extract(F.col("_metadata.file_path"), r"^[^:/]+:(?://[^/]*)?(/.*)/[^/]*$", 1)
         )
-        idx = F.broadcast(index.filter(F.col("report").isin(*names)))
-        tagged = rows.join(idx, rows["__dir"].endswith(F.concat(F.lit("/"), idx["rel"])))
+        tagged = rows.join(index.filter(F.col("report").isin(*names)), "folder")
         shaped = tagged.select(
             *[F.col(c) if c in tagged.columns else F.lit(None).alias(c) for c in REPORT_COLUMNS]
         )
@@ -180,4 +178,4 @@ def request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     reqs = requests_table(spark, tables_dir)
     prefixes = {r["request_id"]: r["output_prefix"] for r in reqs.select("request_id", "output_prefix").collect()}
     targets = write_request_reports(spark, report_tables(matched_readings(spark, tables_dir)), prefixes, base)
-    return read_request_reports(spark, base, targets)
+    return read_request_reports(spark, targets)

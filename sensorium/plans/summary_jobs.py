@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.columns import clean_value, utc_day, utc_hour
+from sensorium.functions.columns import clean_value, utc_hour
 from sensorium.functions.normalize import canonical_metric, normalize_metrics, normalize_metrics_with_table
 from sensorium.functions.timebounds import parse_bound
-from sensorium.functions.stats import SERIES_KEYS, STAT_COLUMNS, SUMMARY_COLUMNS, value_stat_aggs
+from sensorium.functions.stats import SERIES_KEYS, STAT_COLUMNS, SUMMARY_COLUMNS, merge_in_parts, value_stat_aggs
 from sensorium.operators.filters import filter_equals, filter_time_range
 from sensorium.operators.materialize import sized_for_join
 from sensorium.operators.summaries import (
@@ -111,13 +111,6 @@ def hourly_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_stats(df.withColumn("hour", utc_hour("time")), keys).select(*keys, *STAT_COLUMNS)
 
 
-def daily_summary_of(df: DataFrame) -> DataFrame:
-    """Per UTC day and normalised series; rows without a time are dropped."""
-    keys = ["day", *SERIES_KEYS]
-    dated = normalize_metrics(df).filter(F.col("time").isNotNull()).withColumn("day", utc_day("time"))
-    return group_stats(dated, keys).select(*keys, *STAT_COLUMNS)
-
-
 def file_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file and normalised series: partial summaries that merge into the total."""
     keys = ["source_file", *SERIES_KEYS]
@@ -132,7 +125,7 @@ def merge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_metric_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily summaries merged per series, then across sites and devices per metric."""
     per_series = merge_summary_rows(load_table(spark, tables_dir, "day_summaries"), keep_weight=True)
-    return merge_summary_rows(per_series, ["metric"]).select("metric", *STAT_COLUMNS)
+    return merge_in_parts(per_series, ["metric"]).select("metric", *STAT_COLUMNS)
 
 
 def summary_with_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

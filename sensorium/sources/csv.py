@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sensorium.functions.columns import MISSING_TOKENS, clean_value, null_if_token, parse_reading_time
+from sensorium.functions.columns import MISSING_TOKENS, clean_value, null_if_token, parse_number, parse_reading_time
 from sensorium.operators.materialize import sized_for_join
 
 READING_FIELDS: tuple[str, ...] = ("time", "site", "device", "metric", "unit", "value")
@@ -27,6 +27,8 @@ READINGS_SCHEMA_DDL_COLUMNS: tuple[str, ...] = (*READING_FIELDS, "source_file")
 # reader (this one included) turns back into the same instant.
 WRITE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
+ROWS_PER_FILE = 1_000_000
+
 # Marker never present in data, used so that an empty unquoted field reads as NULL
 # while a quoted empty field ("") reads as the empty string.
 _NO_NULL_TEXT = "\u0001"
@@ -75,22 +77,20 @@ def read_text_csv(spark: SparkSession, path: str | list[str], fields: Sequence[s
     return rows.select(*cols)
 
 
-def _fail_unless_parsed(raw: Column, parsed: Column, what: str) -> Column:
-    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), raw))).otherwise(parsed)
-
-
 def typed_readings(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Readings typed from text columns: tokens become NULL; a bad value or time raises."""
+    """Readings typed from text columns: tokens become NULL; a bad value or time raises.
+
+    Every line is checked, also where a job needs neither its value nor its time.  The
+    check depends on the row's position, which keeps later filters from moving before it.
+    """
     fields = {c: null_if_token(F.col(c)) if tokens else F.col(c) for c in READING_FIELDS}
-    value = fields["value"].try_cast("double")
-    time = parse_reading_time(fields["time"])
-    out = [
-        _fail_unless_parsed(fields["time"], time, "time").alias("time"),
-        *[fields[c].alias(c) for c in ("site", "device", "metric", "unit")],
-        _fail_unless_parsed(fields["value"], value, "value").alias("value"),
-    ]
+    typed = fields | {"time": parse_reading_time(fields["time"]), "value": parse_number(fields["value"])}
+    readable = F.monotonically_increasing_id() >= 0
+    for name in ("time", "value"):
+        problem = F.raise_error(F.concat(F.lit(f"unparseable {name}: "), fields[name]))
+        readable = F.when(fields[name].isNotNull() & typed[name].isNull(), problem).otherwise(readable)
     extra = [c for c in lines.columns if c not in READING_FIELDS]
-    return lines.select(*out, *extra)
+    return lines.where(readable).select(*[typed[c].alias(c) for c in READING_FIELDS], *extra)
 
 
 def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -108,8 +108,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as a folder of CSV part files, each with a header, replacing ``path``.
 
     NULL is an empty field, the empty string ``""``; NaN values are written as missing;
-    spaces, quotes and non-ASCII text are kept; times carry their offset.  An empty
-    table still gets a header-only file.
+    spaces, quotes, line breaks and non-ASCII text are kept; times carry their offset.
+    An empty table still gets a header-only file.  A file with line breaks inside fields
+    is read by one task, so files are kept to ``ROWS_PER_FILE``.
     """
     out = df
     for name, dtype in df.dtypes:
@@ -122,6 +123,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", WRITE_TIME_FORMAT)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 
@@ -137,6 +139,7 @@ def read_written_csv(spark: SparkSession, path: str | list[str], schema_ddl: str
         spark.read.schema(text_schema(schema.fieldNames()))
         .option("header", True)
         .option("enforceSchema", False)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", _NO_NULL_TEXT)
         .option("emptyValue", "")

@@ -28,6 +28,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# Partition values that a filter lists one by one: over 25 years of days.
+MAX_LISTED_PARTITIONS = 10_000
+
+
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
@@ -59,13 +63,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 def partitions_touched(table: DataFrame, updates: DataFrame, partition_col: str) -> DataFrame:
     """The rows of ``table`` in partitions that ``updates`` has rows for.
 
-    A semi-join on the partition column lets dynamic partition pruning skip every
-    other partition at scan time.  The list of partition values is small (one row per
-    day) and broadcast behind a size check.  A NULL partition value (rows without a
-    day) matches the NULL partition.
+    The partition values, one for each day, are fetched and become a filter of the scan,
+    so that no other partition is read.  Beyond ``MAX_LISTED_PARTITIONS`` values a
+    semi-join takes its place.  A NULL value (rows without a day) matches the NULL partition.
     """
-    touched = sized_for_join(updates.select(F.col(partition_col).alias("__part")).distinct())
-    return table.join(touched, table[partition_col].eqNullSafe(touched["__part"]), "left_semi")
+    touched = checkpointed(updates.select(F.col(partition_col).alias("__part")).distinct())
+    values = [r[0] for r in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return table.join(touched, table[partition_col].eqNullSafe(touched["__part"]), "left_semi")
+    listed = F.col(partition_col).isin([v for v in values if v is not None])
+    return table.where(listed | F.col(partition_col).isNull() if None in values else listed)
 
 
 def upsert_partitions(

@@ -215,6 +215,8 @@ def test_csv_binds_columns_by_header_name(spark, tmp_path):
 @pytest.mark.parametrize("text", [
     "time,site,device,metric,value\n2025-01-02 08:00:00 +0000 UTC,s,d,m,1\n",
     "time,site,device,metric,unit,value\n2025-01-02 08:00:00 +0000 UTC,s,d,m,u,one\n",
+    "time,site,device,metric,unit,value\n2025-01-02 08:00:00 +0000 UTC,s,d,m,u,12d\n",
+    "time,site,device,metric,unit,value\n2025-01-02 08:00:00 +0000 UTC,s,d,m,u,0x1p3\n",
     "time,site,device,metric,unit,value\n2025-01-02T08:00:00,s,d,m,u,1\n",
 ])
 def test_csv_fails_on_missing_column_or_bad_field(spark, tmp_path, text):
@@ -229,6 +231,7 @@ def test_csv_round_trip_keeps_every_character(spark):
         (None, "Café-Lab", "Café-Lab", None, None, None, "f"),
         (t(2, 5), "s", "d", "m", "u", float("nan"), "f"),
         (t(2, 5), "s", "d", "m", "u", -1.5e-300, "f"),
+        (t(3), "two\nlines", "cr\r\nlf", "m", "u", 1.0, "f"),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     path = output_folder(spark, "round-trip")

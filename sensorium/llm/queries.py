@@ -52,10 +52,13 @@ def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents that are more likely toxic than not, by a chain from low quality to toxicity."""
+    """Documents that are likely toxic, by a chain from low quality to toxicity.
+
+    A probability of 0.3 suffices, since a missed document costs more than a false alarm.
+    """
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     found = toxicity.classify(documents(spark, tables), labels, ["low_quality", "toxic"])
-    return found.where("toxic >= 0.5").select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"))
+    return found.where("toxic >= 0.3").select("doc_id", F.col("low_quality").alias("p_low_quality"), F.col("toxic").alias("p_toxic"))
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:

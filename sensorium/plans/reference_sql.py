@@ -628,3 +628,61 @@ clip(rid, time, site, device, metric, value, unit, removed, step, changed) AS (
 SELECT time, site, device, metric, value, unit, removed AS round
 FROM clip WHERE step = (SELECT max(step) FROM clip) AND removed IS NOT NULL
 """
+
+COMMON_UNIT_SUMMARY_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}), c AS (
+    SELECT site, metric, CASE unit WHEN 'degF' THEN 'Cel' WHEN 'hPa' THEN 'kPa' ELSE unit END AS unit,
+           CASE unit WHEN 'degF' THEN (value - 32) * 5 / 9 WHEN 'hPa' THEN value / 10 ELSE value END AS value
+    FROM r WHERE site IS NOT NULL AND metric IS NOT NULL AND unit IS NOT NULL
+)
+SELECT site, metric, unit, {_STATS} FROM c GROUP BY site, metric, unit
+"""
+
+# Readings with a value, and the UTC day of their series.
+_DAILY_VALUES = f"""
+    SELECT *, CAST(timezone('UTC', time) AS DATE) AS day FROM ({NORMALIZED_READINGS}) n
+    WHERE time IS NOT NULL AND site IS NOT NULL AND device IS NOT NULL AND metric IS NOT NULL AND value IS NOT NULL
+"""
+
+LATE_DATA_IMPACT_SQL = f"""
+WITH d AS (
+    SELECT *, CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) - day >= 2 AS late
+    FROM ({_DAILY_VALUES}) v
+)
+SELECT day, site, device, metric, count(*) FILTER (NOT late) AS prompt_count, avg(value) FILTER (NOT late) AS prompt_mean,
+       count(*) AS final_count, avg(value) AS final_mean, avg(value) - avg(value) FILTER (NOT late) AS mean_change
+FROM d GROUP BY day, site, device, metric HAVING bool_or(late)
+"""
+
+DAILY_GAP_FILLED_SQL = f"""
+WITH d AS (
+    SELECT site, device, metric, day, count(*) AS n, avg(value) AS m FROM ({_DAILY_VALUES}) v GROUP BY site, device, metric, day
+), calendar AS (
+    SELECT site, device, metric, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM d GROUP BY site, device, metric
+)
+SELECT c.day, c.site, c.device, c.metric, CASE WHEN d.day = c.day THEN d.n ELSE 0 END AS value_count, d.m AS value_mean,
+       d.day < c.day AS filled
+FROM calendar c ASOF JOIN d ON c.site = d.site AND c.device = d.device AND c.metric = d.metric AND c.day >= d.day
+"""
+
+DEVICE_HEALTH_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS}), sent AS (
+    SELECT device, count(*) AS row_count, count(*) - count(value) AS missing_count, max(time) AS last_time
+    FROM r WHERE device IS NOT NULL GROUP BY device
+), gaps AS (
+    SELECT device, epoch(time) - epoch(lag(time) OVER (PARTITION BY device ORDER BY time)) AS gap
+    FROM (SELECT DISTINCT device, time FROM r WHERE time IS NOT NULL) t
+), stats AS (
+    SELECT site, device, metric, {_STATS} FROM r
+    WHERE site IS NOT NULL AND device IS NOT NULL AND metric IS NOT NULL GROUP BY site, device, metric
+), far AS (
+    SELECT r.device, count(*) AS n FROM r JOIN stats s USING (site, device, metric)
+    WHERE value_min < value_max AND abs(value - value_mean) > 3 * value_std GROUP BY r.device
+)
+SELECT device, row_count, missing_count, last_time,
+       (SELECT CAST(max(gap) AS BIGINT) FROM gaps g WHERE g.device = sent.device) AS longest_silence_seconds,
+       coalesce((SELECT n FROM far f WHERE f.device = sent.device), 0) AS outlier_count,
+       (SELECT count(*) FROM stats s WHERE s.device = sent.device AND value_count > 1 AND value_min = value_max) AS constant_series
+FROM sent
+"""

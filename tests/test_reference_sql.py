@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sensorium.plans import filter_jobs, load_jobs, outlier_jobs, request_jobs, series_jobs, summary_jobs
+from sensorium.plans import filter_jobs, fleet_jobs, load_jobs, outlier_jobs, request_jobs, series_jobs, summary_jobs
 from sensorium.plans import reference_sql as sql
 from tests.conftest import norm_value, assert_same_rows, duck, rows_of
 
@@ -69,6 +69,10 @@ CASES = [
     (filter_jobs.predicate_set_counts, sql.PREDICATE_SET_COUNTS_SQL, False),
     (filter_jobs.filter_all_job, sql.FILTER_ALL_SQL, False),
     (outlier_jobs.sigma_clipped_outliers, sql.SIGMA_CLIPPED_OUTLIERS_SQL, False),
+    (fleet_jobs.common_unit_summary, sql.COMMON_UNIT_SUMMARY_SQL, False),
+    (fleet_jobs.late_data_impact, sql.LATE_DATA_IMPACT_SQL, False),
+    (fleet_jobs.daily_gap_filled, sql.DAILY_GAP_FILLED_SQL, False),
+    (fleet_jobs.device_health, sql.DEVICE_HEALTH_SQL, False),
 ]
 
 

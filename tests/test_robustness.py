@@ -142,3 +142,15 @@ def test_every_stored_request_gets_its_reports(spark, tables):
     found = {r["request_id"] for r in request_jobs.request_reports(spark, tables).select("request_id").distinct().collect()}
     expected = request_jobs.request_summaries(spark, tables).select("request_id").distinct().collect()
     assert found == {r["request_id"] for r in expected}
+
+
+def test_line_stream_resumes_and_names_the_file_of_each_line(spark, tmp_path):
+    header = "time,site,device,metric,unit,value,line_id\n"
+    landing, out = tmp_path / "landing", output_folder(spark, "line-stream")
+    landing.mkdir()
+    (landing / "one.csv").write_text(header + "2025-01-02 08:00:00 +0800 UTC,s,d,temp,Cel,21.5,1\nyesterday,s,d,temp,Cel,2,2\n")
+    assert streams.stream_ingest_lines(spark, str(landing), out).count() == 2
+    (landing / "two.csv").write_text(header + "2025-01-02 08:00:00 +0000 UTC,s,d,temp,Cel,12d,3\n")
+    found = streams.stream_ingest_lines(spark, str(landing), out, file_name=lambda path: F.regexp_extract(path, "[^/]*$", 0))
+    rows = sorted((r["line_id"], r["accepted"], r["reason"], r["source_file"].rsplit("/", 1)[-1]) for r in found.collect())
+    assert rows == [(1, True, None, "one.csv"), (2, False, "bad_time", "one.csv"), (3, False, "bad_value", "two.csv")]

@@ -20,6 +20,8 @@ MISSING_TOKENS = (
 # pattern letters accept padded and unpadded fields; the numeric offset counts and
 # "UTC" is literal text.
 READING_TIME_PATTERN = "yyyy-M-d H:m:s Z 'UTC'"
+# The same as a regular expression, since a single pattern letter takes any number of digits.
+READING_TIME_SHAPE = r"^([0-9]{4}(?:-[0-9]{1,2}){2} [0-9]{1,2}(?::[0-9]{1,2}){2} [+-][0-9]{2}):?([0-9]{2} UTC)\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -48,14 +50,17 @@ def null_if_token(c: str | Column) -> Column:
 
 
 def parse_reading_time(c: str | Column) -> Column:
-    """Instants from reading time text; NULL where the text does not parse."""
-    return F.try_to_timestamp(col_of(c), F.lit(READING_TIME_PATTERN))
+    """Instants from reading time text, its offset as +0800 or +08:00; NULL where it does not parse."""
+    c = col_of(c)
+    plain = F.regexp_replace(c, READING_TIME_SHAPE, "$1$2")
+    return F.when(c.rlike(READING_TIME_SHAPE), F.try_to_timestamp(plain, F.lit(READING_TIME_PATTERN)))
 
 
 def parse_number(c: str | Column) -> Column:
-    """Double from number text such as ``21.37``, ``20`` or ``4.6986E+00``; NULL if not a number."""
+    """Double from number text such as ``21.37``, ``20`` or ``4.6986E+00``; NULL if not a finite number."""
     c = col_of(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def epoch_seconds(c: str | Column = "time") -> Column:

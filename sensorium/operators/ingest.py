@@ -70,3 +70,17 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 def revalidate_quarantine(quarantine: DataFrame) -> DataFrame:
     """Quarantined lines in the validated layout (typed fields NULL where bad)."""
     return validate_lines(quarantine.drop("reason"))
+
+
+def file_verdicts(lines: DataFrame) -> DataFrame:
+    """Per file its number of lines, of unreadable values and of unreadable times.
+
+    A file is ``admitted`` when it has neither; missing fields do not count against it.
+    """
+    f = _fields()
+    bad_value = f["value"].isNotNull() & parse_number(f["value"]).isNull()
+    bad_time = f["time"].isNotNull() & parse_reading_time(f["time"]).isNull()
+    counts = lines.groupBy("source_file").agg(
+        F.count("*").alias("line_count"), F.count_if(bad_value).alias("bad_values"), F.count_if(bad_time).alias("bad_times")
+    )
+    return counts.withColumn("admitted", (F.col("bad_values") == 0) & (F.col("bad_times") == 0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.functions.columns import null_if_token, parse_reading_time, utc_day
@@ -18,7 +18,7 @@ from sensorium.functions.normalize import normalize_metrics
 from sensorium.functions.stats import SERIES_KEYS, STAT_COLUMNS, WEIGHT_COLUMN, merge_stat_columns
 from sensorium.operators import ingest
 from sensorium.operators.dedupe import dedupe_measurements, latest_per_key
-from sensorium.operators.materialize import checkpointed
+from sensorium.operators.materialize import checkpointed, sized_for_join
 from sensorium.operators.profiles import file_day
 from sensorium.operators.summaries import group_stats
 from sensorium.sources import csv, store
@@ -69,6 +69,30 @@ def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested(spark, f"{base}/readings", f"{base}/quarantine")
 
 
+def load_collector_files(spark: SparkSession, landing: str, file_name: Column, base: str) -> DataFrame:
+    """Load collectors' CSV files from ``landing`` into tables under ``base``, and read them back.
+
+    The files name a ``line_id`` beside the reading fields and may have more columns, which
+    are ignored.  ``file_name`` makes ``source_file`` from ``_metadata``.
+    """
+    lines = csv.read_text_csv(spark, landing, ("line_id", *csv.READING_FIELDS), file_name=file_name.alias("source_file"))
+    load_lines(spark, lines.withColumn("line_id", F.col("line_id").cast("long")), f"{base}/readings", f"{base}/quarantine")
+    return read_ingested(spark, f"{base}/readings", f"{base}/quarantine")
+
+
+def admit_files(spark: SparkSession, landing: str, file_name: Column, readings_path: str) -> DataFrame:
+    """Load the files of ``landing`` that can be read in full; the verdict on every file.
+
+    The lines of admitted files become the table of typed readings at ``readings_path``.  A
+    file with an unreadable value or time is held back whole, for its sender to mend.
+    """
+    lines = csv.read_text_csv(spark, landing, file_name=file_name.alias("source_file"))
+    verdicts = checkpointed(ingest.file_verdicts(lines))
+    admitted = sized_for_join(verdicts.where("admitted").select("source_file"))
+    store.write_table(csv.typed_readings(lines.join(admitted, "source_file", "left_semi")), readings_path)
+    return verdicts
+
+
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings without repeats, each measurement from its earliest file, stored as a table."""
     path = output_folder(spark, "dedupe_readings")

@@ -263,6 +263,26 @@ c AS (SELECT *, CASE WHEN v IS NOT NULL AND value IS NULL THEN 'bad_value'
 SELECT line_id, reason IS NULL AS accepted, reason, time, site, device, metric, unit, value, source_file FROM c
 """
 
+# Collectors' files hold numbers and times that DuckDB's own casts would read differently.
+_COLLECTOR_FIELDS = INGEST_LINES_SQL.replace("FROM reading_lines", "FROM collector_lines").replace(
+    "try_strptime(t, '%Y-%m-%d %H:%M:%S %z UTC')",
+    r"""CASE WHEN regexp_full_match(t, '\d{4}(-\d{1,2}){2} \d{1,2}(:\d{1,2}){2} [+-]\d{2}:?\d{2} UTC')
+         THEN try_strptime(t, '%Y-%m-%d %H:%M:%S %z UTC') END""",
+).replace(
+    "try_cast(v AS DOUBLE)",
+    r"""CASE WHEN regexp_full_match(v, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') AND isfinite(try_cast(trim(v) AS DOUBLE))
+         THEN try_cast(trim(v) AS DOUBLE) END""",
+)
+LOAD_COLLECTOR_FILES_SQL = _COLLECTOR_FIELDS
+
+FILE_ADMISSION_SQL = f"""
+{_COLLECTOR_FIELDS[: _COLLECTOR_FIELDS.rindex("SELECT line_id")]}
+SELECT source_file, count(*) AS line_count, count(*) FILTER (v IS NOT NULL AND value IS NULL) AS bad_values,
+       count(*) FILTER (t IS NOT NULL AND time IS NULL) AS bad_times,
+       count(*) FILTER ((v IS NOT NULL AND value IS NULL) OR (t IS NOT NULL AND time IS NULL)) = 0 AS admitted
+FROM p GROUP BY source_file
+"""
+
 SCAN_CSV_SQL = """
 SELECT time, site, device, metric, unit, value FROM ({ingest}) i
 """.format(ingest=INGEST_LINES_SQL)

@@ -1,21 +1,24 @@
 """Landed sensor CSV files: typed reads bound by header name, and exact writes.
 
-Landed files carry a header ``time,site,device,metric,unit,value`` in any column
-order.  Every field is read as text first and bound by its file's header name
-rather than by position, then missing-value tokens become NULL and text is typed.  The
-read stays splittable (no multi-line records), so large files spread over tasks.
+Landed files carry a header that names ``time``, ``site``, ``device``, ``metric``, ``unit``
+and ``value`` in any order, among other columns or not.  Files with the same header are read
+together, every field as text; then missing-value tokens become NULL and text is typed.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+import urllib.parse
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorium.functions.columns import MISSING_TOKENS, clean_value, null_if_token, parse_number, parse_reading_time
-from sensorium.operators.materialize import sized_for_join
 
 READING_FIELDS: tuple[str, ...] = ("time", "site", "device", "metric", "unit", "value")
 READINGS_SCHEMA_DDL = (
@@ -38,43 +41,80 @@ def text_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType(), True) for f in fields])
 
 
-def read_text_csv(spark: SparkSession, path: str | list[str], fields: Sequence[str] = READING_FIELDS) -> DataFrame:
-    """CSV files with a header as text columns ``fields``, bound by each file's header.
+def files_by_header(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> dict[str, list[str]]:
+    """The CSV files under ``path``, grouped by their header lines; empty files are left out.
 
-    Files may order their columns differently.  Every line is parsed positionally,
-    the header line of each file is recognised by holding exactly the field names,
-    and a join on the file path gives each line its file's header, so each column is
-    picked by name.  The per-file header table has one small row per file and is
-    broadcast behind a size check.  A file lacking a column fails the read.  An
-    empty field reads as NULL and a quoted empty field as the empty string; both are
-    missing-value tokens for the typed read.
+    Only lines that name all ``fields`` leave the scan.  A file without such a line fails.
+    The file names come to the driver, which lists the same files for every read.
     """
-    fields = list(fields)
-    positions = [f"_c{i}" for i in range(len(fields))]
-    raw = (
-        spark.read.schema(text_schema(positions))
-        .option("header", False)
-        .option("recursiveFileLookup", True)
-        .option("escape", '"')
-        .option("nullValue", _NO_NULL_TEXT)
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-        .select(F.array(*positions).alias("__cells"), F.col("_metadata.file_path").alias("__file"))
-    )
-    names = F.array_sort(F.col("__cells"))
-    is_header = F.coalesce(names == F.array_sort(F.array(*[F.lit(f) for f in fields])), F.lit(False))
-    headers = sized_for_join(
-        raw.filter(is_header).groupBy("__file").agg(F.first("__cells").alias("__header"))
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"), "value",
     )
-    rows = raw.filter(~is_header).join(headers, "__file", "left")
-    cols = []
-    for f in fields:
-        pos = F.array_position(F.col("__header"), F.lit(f))
-        cell = F.element_at(F.col("__cells"), F.greatest(pos, F.lit(1)).cast("int"))
-        missing = F.raise_error(F.concat(F.lit(f"file lacks column {f}: "), F.col("__file")))
-        cols.append(F.when(F.coalesce(pos, F.lit(0)) > 0, cell).otherwise(missing).alias(f))
-    return rows.select(*cols)
+    named = reduce(Column.__and__, [F.contains("value", F.lit(f)) for f in fields], F.col("start") == 0)
+    headers = dict(lines.where(named).groupBy("file").agg(F.min_by("value", "at")).collect())
+    known = {file_pattern(f) for f in headers}
+    if others := [f for f in map(file_pattern, text.inputFiles()) if f not in known]:
+        rest = spark.read.text(others).select("value", "_metadata.file_path")
+        if found := rest.where(F.trim("value") != "").first():
+            raise ValueError(f"{found['file_path']} has no header with the columns {', '.join(fields)}")
+    groups = defaultdict(list)
+    for file, header in headers.items():
+        groups[header].append(file_pattern(file))
+    return groups
+
+
+def file_pattern(url: str) -> str:
+    """The path pattern that matches just the file that Spark reports as ``url``.
+
+    Spark writes local files now as ``file:/`` and now as ``file:///``.
+    """
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", urllib.parse.unquote(re.sub("^file:/+", "file:/", url)))
+
+
+def read_text_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    fields: Sequence[str] = READING_FIELDS,
+    line_breaks: bool = True,
+    file_name: Column | None = None,
+) -> DataFrame:
+    """The columns ``fields`` of CSV files as text, bound by each file's header.
+
+    Files may order their columns differently and hold further ones.  A file lacking a
+    column, or a line with another number of fields than its header, fails the read.  An
+    empty field and a quoted empty field both read as the empty string.
+
+    Quoted fields may hold line breaks, so one task reads a whole file.  Where large files
+    are known to have none, ``line_breaks=False`` spreads each over many tasks.
+    ``file_name``, a column made from ``_metadata``, is added to each line.
+    """
+    parts = []
+    groups = files_by_header(spark, path, fields)
+    for header, files in groups.items():
+        names = [name or _NO_NULL_TEXT for name in next(csv.reader([header.rstrip("\r")]))]
+        if missing := [f for f in fields if f not in names]:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        reader = (
+            spark.read.schema(text_schema(names))
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("columnPruning", False)
+            .option("recursiveFileLookup", True)
+            .option("multiLine", line_breaks)
+            .option("escape", '"')
+            .option("nullValue", _NO_NULL_TEXT)
+            .option("emptyValue", "")
+            .option("mode", "FAILFAST")
+        )
+        if not header.endswith("\r"):
+            reader = reader.option("lineSep", "\n")
+        lines = reader.csv(path if len(groups) == 1 else files)
+        parts.append(lines.select(*fields, *([] if file_name is None else [file_name])))
+    if not parts:
+        return spark.createDataFrame([], text_schema([*fields, *([] if file_name is None else ["source_file"])]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def typed_readings(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -93,15 +133,16 @@ def typed_readings(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) ->
     return lines.where(readable).select(*[typed[c].alias(c) for c in READING_FIELDS], *extra)
 
 
-def scan_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], line_breaks: bool = True) -> DataFrame:
     """Typed readings ``time, site, device, metric, unit, value`` from landed CSV files.
 
     Missing-value tokens become NULL in every column, other text is kept exactly,
     ``value`` is the number its text denotes and ``time`` the instant its text
-    denotes with the numeric offset applied.  A missing column, a value that is not a
-    number or a time that does not parse fails the job when the rows are evaluated.
+    denotes with the numeric offset applied.  A missing column fails the call; a value
+    that is not a number or a time that does not parse fails the job that reads it.
+    ``line_breaks`` is explained at :func:`read_text_csv`.
     """
-    return typed_readings(read_text_csv(spark, path))
+    return typed_readings(read_text_csv(spark, path, line_breaks=line_breaks))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -212,6 +212,22 @@ def test_csv_binds_columns_by_header_name(spark, tmp_path):
     assert rows["d2"]["metric"] == "hum" and rows["d2"]["unit"] == "pct"
 
 
+def test_csv_ignores_further_columns_and_keeps_line_breaks(spark, tmp_path):
+    time = "2025-01-02 08:00:00 +0800 UTC"
+    _write_text(str(tmp_path / "a [1].csv"), f',time,site,device,metric,unit,value,note\n0,{time},"s\r\n1",d1,m,u,1,"a\n\nb"\n')
+    with open(tmp_path / "windows.csv", "w", newline="\r\n") as file:
+        file.write(f"site,device,metric,unit,time,value\ns,d2,m,u,{time},2\n")
+    _write_text(str(tmp_path / "empty.csv"), "")
+    rows = csv.scan_csv(spark, str(tmp_path)).collect()
+    assert {(r["site"], r["device"], r["value"]) for r in rows} == {("s\r\n1", "d1", 1.0), ("s", "d2", 2.0)}
+
+
+def test_csv_fails_where_only_a_later_line_names_the_columns(spark, tmp_path):
+    _write_text(str(tmp_path / "one.csv"), "a,b,c,d,e,f\ntime,site,device,metric,unit,value\n")
+    with pytest.raises(Exception, match="header"):
+        csv.scan_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("text", [
     "time,site,device,metric,value\n2025-01-02 08:00:00 +0000 UTC,s,d,m,1\n",
     "time,site,device,metric,unit,value\n2025-01-02 08:00:00 +0000 UTC,s,d,m,u,one\n",

@@ -2,26 +2,21 @@
 
 A request names optional site, device and raw metric values and optional inclusive
 time bounds as text.  Rather than scanning the readings once per request, the
-readings are joined with the request table on the filter conditions: each reading
-meets the requests it passes, so one scan serves them all and the per-request
-results come from ordinary grouped aggregation keyed by ``request_id``.  The
-request table is broadcast when its row count is within a limit; larger request
-tables are processed in slices of that size.
+readings are joined with the request table on the values that a request names: each
+reading meets the requests it passes, so one scan serves them all and the per-request
+results come from ordinary grouped aggregation keyed by ``request_id``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.functions.columns import blank_to_null
 from sensorium.functions.timebounds import parse_bound_column
-from sensorium.operators.materialize import checkpointed
+from sensorium.operators.materialize import sized_for_join
 
-# Largest number of requests broadcast to every task at once.
-REQUEST_BROADCAST_MAX_ROWS = 10_000
+FILTERED = ("site", "device", "metric")
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
@@ -44,37 +39,25 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_match(reading: DataFrame, request: DataFrame) -> Column:
-    """Join condition: the reading passes every filter the request sets."""
-    def optional_equal(col: str, req: str) -> Column:
-        return request[req].isNull() | (reading[col] == request[req])
-
-    return (
-        ~request["bad_bound"]
-        & optional_equal("site", "req_site")
-        & optional_equal("device", "req_device")
-        & optional_equal("metric", "req_metric")
-        & (request["req_start"].isNull() | (reading["time"] >= request["req_start"]))
-        & (request["req_end"].isNull() | (reading["time"] <= request["req_end"]))
-    )
-
-
-def readings_per_request(
-    readings: DataFrame, requests: DataFrame, max_broadcast_rows: int = REQUEST_BROADCAST_MAX_ROWS
-) -> DataFrame:
+def readings_per_request(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Each reading once for every request it passes, tagged with ``request_id``.
 
     ``requests`` must come from :func:`parsed_requests`.  Filtering happens on raw
     metric names, before any normalisation.
+
+    Requests differ in which of the three values they name, in at most eight ways.  Each
+    reading looks up its values once for every such way in use, so the work does not grow
+    with the number of requests that it fails.
     """
-    reqs = checkpointed(requests.select("request_id", "req_site", "req_device", "req_metric", "req_start",
-                                        "req_end", "bad_bound"))
-    n = reqs.count()
-    slices = max(1, -(-n // max_broadcast_rows))
-    parts = []
-    for i in range(slices):
-        part = reqs if slices == 1 else reqs.filter(F.pmod(F.xxhash64("request_id"), F.lit(slices)) == i)
-        small = F.broadcast(part)
-        joined = readings.join(small, request_match(readings, small), "inner")
-        parts.append(joined.select("request_id", *readings.columns))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    runnable = requests.where(~F.col("bad_bound"))
+    named = F.concat(*[F.when(F.col(f"req_{c}").isNull(), "-").otherwise("x") for c in FILTERED])
+    asked = sized_for_join(runnable.select("request_id", "req_start", "req_end", named.alias("req_named"), *[f"req_{c}" for c in FILTERED]))
+    ways = [F.lit(r[0]) for r in asked.select("req_named").distinct().collect()]
+    tried = readings.withColumn("__named", F.explode(F.array(*ways).cast("array<string>")))
+    match = F.col("__named") == F.col("req_named")
+    for i, c in enumerate(FILTERED, 1):
+        value = F.when(F.substring("__named", i, 1) == "x", tried[c])
+        match &= value.eqNullSafe(F.col(f"req_{c}"))
+    match &= F.col("req_start").isNull() | (tried["time"] >= F.col("req_start"))
+    match &= F.col("req_end").isNull() | (tried["time"] <= F.col("req_end"))
+    return tried.join(asked, match).select("request_id", *readings.columns)

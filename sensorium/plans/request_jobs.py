@@ -68,7 +68,7 @@ def request_outliers_of(matched: DataFrame, summaries: DataFrame, k: float = 3.0
 
 def request_outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request, how many of its kept readings are outliers (0 included)."""
-    matched = checkpointed(matched_readings(spark, tables_dir))
+    matched = matched_readings(spark, tables_dir)
     counts = request_outliers_of(matched, request_summaries_of(matched)).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("outlier_count")
     )

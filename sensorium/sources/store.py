@@ -120,7 +120,7 @@ def append_files_once(
         fresh = batch.join(done, file_col, "left_anti")
     else:
         fresh = batch
-    files = fresh.select(file_col).distinct()
+    files = checkpointed(fresh.select(file_col).distinct())
     summary = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(file_col)).alias("h")).first()
     if not summary["n"]:
         return 0

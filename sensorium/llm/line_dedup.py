@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from sensorium.llm.common import WHITE, numbered, stored
 
 # Words are counted by this many buckets of their hashes, whatever the size of the corpus.
-BUCKETS = 1 << 16
+BUCKETS = 1 << 19
 HASH_BITS = 55
 # Bits of the array that keeps most lines without a candidate out of the shuffle.
 MARKS = 1 << 22
+# Columns of a set of words, and their names where it is the earlier one of a pair.
+EARLIER = {"id": "first", "size": "n", "parity": "bits", "at": "place"}
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -38,11 +40,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     sets = stored(profile.groupBy("key", "size", "parity", "rarest").agg(F.min("line_id").alias("id")))
     entries = sets.select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
 
-    holder = F.min(F.struct("id", "size", "parity", "at")).alias("holder")
-    leaders = entries.groupBy("word").agg(holder, F.count("*").alias("holders")).where("holders > 1").select("word", "holder.*")
-    settled = _matches(lines, ranks, _candidates(entries, leaders, similarity), similarity)
-    left = sets.join(settled, "id", "left_anti").select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
-    matched = settled.unionByName(_matches(lines, ranks, _candidates(left, entries, similarity), similarity))
+    leader = [F.min_by(c, "id").alias(name) for c, name in EARLIER.items()]
+    leaders = entries.groupBy("word").agg(F.count("*").alias("holders"), *leader).where("holders > 1")
+    shared = stored(entries.join(leaders, "word"))
+    settled = _matches(lines, ranks, _candidates(shared, similarity), similarity)
+    # Two holders of a word have met by now.
+    many = shared.where("holders > 2").select("word", *EARLIER)
+    met = many.join(settled, "id", "left_anti").join(many.withColumnsRenamed(EARLIER), "word")
+    matched = settled.unionByName(_matches(lines, ranks, _candidates(met, similarity), similarity))
 
     firsts = stored(sets.join(matched, "id", "left").select("key", "size", F.coalesce("first", "id").alias("first_line_id")))
     return profile.join(firsts, ["key", "size"]).where("line_id <> first_line_id").select("line_id", "doc_id", "line", "first_line_id")
@@ -55,20 +60,21 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def word_ranks(lines: DataFrame) -> Column:
-    """A constant array with the logarithm of the number of words in each hash bucket."""
+    """Constant bytes with the logarithm of the number of words in each hash bucket."""
     words = lines.select(F.explode(F.split("words", WHITE + "+")).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
-    ranks = ["0"] * BUCKETS
+    ranks = bytearray(BUCKETS)
     for bucket, count in counts.collect():
-        ranks[bucket] = str(min(255, int(count).bit_length() * 4 + (count >> max(0, count.bit_length() - 3) & 3)))
-    return F.split(F.lit(",".join(ranks)), ",").cast("array<long>")
+        length = count.bit_length()
+        ranks[bucket] = min(127, length * 4 + (count >> max(0, length - 3) & 3))
+    return F.lit(bytes(ranks))
 
 
 def ranked_words(words: Column, ranks: Column) -> Column:
     """The distinct words of a line as numbers, rare ones first: a rank above bits of the hash."""
     parts = F.filter(F.split(words, WHITE + "+"), lambda w: w != "")
-    return F.array_sort(F.array_distinct(F.transform(F.transform(parts, lambda w: F.xxhash64(w)), lambda h: F.shiftleft(
-        F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")), HASH_BITS
+    return F.sort_array(F.array_distinct(F.transform(F.transform(parts, lambda w: F.xxhash64(w)), lambda h: F.shiftleft(
+        F.ascii(F.substring(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)).cast("string")).cast("long"), HASH_BITS
     ).bitwiseXOR(F.shiftrightunsigned(h, 64 - HASH_BITS)))))
 
 
@@ -81,17 +87,13 @@ def parity(ids: str) -> Column:
     return F.aggregate(ids, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+def _candidates(met: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``id, first`` whose sizes, common rare words and parities allow the similarity."""
-    earlier = earlier.select(
-        "word", F.col("id").alias("first"), F.col("size").alias("n"), F.col("at").alias("place"), F.col("parity").alias("bits")
-    )
     least = F.ceil((F.col("size") + F.col("n")) * (similarity / (1 + similarity)) - 1e-9)
     # The rare words before the shared one can add at most the shorter run of them.
     possible = F.least(F.col("size") - F.col("at"), F.col("n") - F.col("place")) + F.least("at", "place")
     return (
-        later.join(earlier, "word")
-        .where("first < id")
+        met.where("first < id")
         .where((F.col("n") >= F.col("size") * similarity) & (F.col("size") >= F.col("n") * similarity))
         .where(possible >= least)
         .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("bits"))) <= F.col("size") + F.col("n") - 2 * least)

@@ -17,21 +17,43 @@ EARLIER = {"id": "first", "size": "n", "parity": "bits", "at": "place"}
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``line_id, doc_id, line, first_line_id`` for each line that an earlier one matches.
+    """``row, line_id, doc_id, line, first_line_id, links`` for each line that an earlier one matches.
 
     Lines match when the Jaccard similarity of their sets of words is at least
     ``similarity``; equal sets always do.  Earlier is by the order of the stored table, and
     ``line`` counts from 0.  Lines without words never match; null and empty texts have none.
-    ``docs`` must read the same each time, as stored tables do.  Other columns are ignored.
+    ``first_line_id`` is the earliest match, and ``links`` the number of other sets of words
+    that match and came up before this one.  ``docs`` must read the same each time, as
+    stored tables do; ``row`` is the number that ``numbered`` gives.  Other columns are ignored.
+    """
+    profile, sets, links = _compared(docs, similarity)
+    matched = links.groupBy("id").agg(F.min("first").alias("first"), F.count("*").alias("links"))
+    firsts = stored(sets.join(matched, "id", "left").select(
+        "key", "size", F.coalesce("first", "id").alias("first_line_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links")
+    ))
+    return profile.join(firsts, ["key", "size"]).where("line_id <> first_line_id").select(
+        "row", "line_id", "doc_id", "line", "first_line_id", "links"
+    )
 
-    Equal sets are first reduced to one.  Two sets that match share a word among their
-    rarest few.  Each set is compared with the first holder of each such word, which settles
-    large groups of near copies, and only those left over meet all earlier holders.
+
+def similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``line_id, earlier_line_id`` for every two different sets of words that match.
+
+    The first line with a set of words stands for all lines with it.
+    """
+    return _compared(docs, similarity)[2].select(F.col("id").alias("line_id"), F.col("first").alias("earlier_line_id"))
+
+
+def _compared(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All lines, their distinct sets of words, and the pairs ``id, first`` of sets that match.
+
+    Two sets that match share a word among their rarest few, so each set meets all earlier
+    holders of such a word.
     """
     lines = text_lines(docs)
     ranks = word_ranks(lines)
-    profile = stored(lines.select("line_id", "doc_id", "line", ranked_words(F.col("words"), ranks).alias("ids")).select(
-        "line_id", "doc_id", "line",
+    profile = stored(lines.select("row", "line_id", "doc_id", "line", ranked_words(F.col("words"), ranks).alias("ids")).select(
+        "row", "line_id", "doc_id", "line",
         F.xxhash64("ids").alias("key"),
         F.size("ids").alias("size"),
         parity("ids").alias("parity"),
@@ -39,23 +61,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ))
     sets = stored(profile.groupBy("key", "size", "parity", "rarest").agg(F.min("line_id").alias("id")))
     entries = sets.select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
-
-    leader = [F.min_by(c, "id").alias(name) for c, name in EARLIER.items()]
-    leaders = entries.groupBy("word").agg(F.count("*").alias("holders"), *leader).where("holders > 1")
-    shared = stored(entries.join(leaders, "word"))
-    settled = _matches(lines, ranks, _candidates(shared, similarity), similarity)
-    # Two holders of a word have met by now.
-    many = shared.where("holders > 2").select("word", *EARLIER)
-    met = many.join(settled, "id", "left_anti").join(many.withColumnsRenamed(EARLIER), "word")
-    matched = settled.unionByName(_matches(lines, ranks, _candidates(met, similarity), similarity))
-
-    firsts = stored(sets.join(matched, "id", "left").select("key", "size", F.coalesce("first", "id").alias("first_line_id")))
-    return profile.join(firsts, ["key", "size"]).where("line_id <> first_line_id").select("line_id", "doc_id", "line", "first_line_id")
+    met = entries.join(entries.withColumnsRenamed(EARLIER), "word")
+    return profile, sets, _matches(lines, ranks, _candidates(met, similarity), similarity)
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``line_id, doc_id, line, words`` for each line with words."""
-    texts = numbered(docs.select("doc_id", "text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    """``line_id, row, doc_id, line, words`` for each line with words."""
+    texts = numbered(docs.select("doc_id", "text")).select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     return numbered(texts, "line_id").where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
 
 
@@ -103,7 +115,7 @@ def _candidates(met: DataFrame, similarity: float) -> DataFrame:
 
 
 def _matches(lines: DataFrame, ranks: Column, pairs: DataFrame, similarity: float) -> DataFrame:
-    """``id, first``: the first match of each ``id`` among ``pairs``, by whole sets of words."""
+    """Those of ``pairs`` whose whole sets of words match."""
     pairs = stored(pairs)
     needed = pairs.select(F.explode(F.array("id", "first")).alias("line_id")).distinct()
     sets = lines.where(_marked(needed)).join(needed, "line_id", "left_semi")
@@ -113,7 +125,7 @@ def _matches(lines: DataFrame, ranks: Column, pairs: DataFrame, similarity: floa
     )
     common = F.size(F.array_intersect("own", "ids"))
     alike = common >= similarity * (F.size("own") + F.size("ids") - common) - 1e-9
-    return stored(met.where(alike).groupBy("id").agg(F.min("first").alias("first")))
+    return stored(met.where(alike).select("id", "first"))
 
 
 def _marked(needed: DataFrame) -> Column:

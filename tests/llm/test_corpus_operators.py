@@ -307,6 +307,19 @@ def test_later_similar_lines_are_found(spark, tmp_path):
     assert all(r["first_line_id"] < r["line_id"] for r in found)
 
 
+def test_a_line_is_linked_to_each_similar_earlier_one(spark, tmp_path):
+    words = prose(1, 400).split()
+    words = list(dict.fromkeys(words))[:20]
+    near = [" ".join([*words[:i], f"new{i}", *words[i + 1 :]]) for i in range(6)]
+    rows = [(1, "a", "\n".join(near[:3])), (2, "a", "\n".join([*near[3:], near[0], "other words"]))]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(1).write.parquet(str(tmp_path / "near"))
+    docs = spark.read.parquet(str(tmp_path / "near"))
+    links = [tuple(r) for r in line_dedup.similar_lines(docs).collect()]
+    same(links, [(later, earlier) for later in range(6) for earlier in range(later)])
+    found = {r["line_id"]: (r["first_line_id"], r["links"]) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {**{i: (0, i) for i in range(1, 6)}, 6: (0, 0)}
+
+
 # Toxicity
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import WHITE, numbered, stored
+from sensorium.llm.common import WHITE, let, numbered, stored
 
 # Words are counted by this many buckets of their hashes, whatever the size of the corpus.
 BUCKETS = 1 << 19
@@ -16,6 +16,25 @@ MARKS = 1 << 22
 EARLIER = {"id": "first", "size": "n", "parity": "bits", "at": "place"}
 
 
+def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``row, doc_id, text, removed`` for each document: its text without the lines of ``repeated_lines``.
+
+    The other lines stay in order, and a text without repeated lines stays as it is.
+    ``removed`` lists ``line, line_id, first_line_id, links`` of the lines taken out.
+    """
+    each = F.struct("line", "line_id", "first_line_id", "links")
+    removed = stored(repeated_lines(docs, similarity).groupBy("row").agg(F.sort_array(F.collect_list(each)).alias("removed")))
+    rest = let(F.split("text", "\n"), lambda lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed.line")), lambda i: F.get(lines, i)), "\n"
+    ))
+    return numbered(docs.select("doc_id", "text")).join(removed, "row", "left").select(
+        "row",
+        "doc_id",
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest).alias("text"),
+        F.coalesce("removed", F.array().cast(removed.schema["removed"].dataType)).alias("removed"),
+    )
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``row, line_id, doc_id, line, first_line_id, links`` for each line that an earlier one matches.
 

@@ -46,9 +46,9 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     return licenses.scan_licenses(documents(spark, tables)).drop("row")
 
 
-def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines to remove because an earlier line has the same or nearly the same words."""
-    return line_dedup.repeated_lines(documents(spark, tables)).select("doc_id", "line", "line_id", "first_line_id")
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one's words, or nearly so."""
+    return line_dedup.without_repeated_lines(documents(spark, tables)).drop("row")
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -320,6 +320,15 @@ def test_a_line_is_linked_to_each_similar_earlier_one(spark, tmp_path):
     assert found == {**{i: (0, i) for i in range(1, 6)}, 6: (0, 0)}
 
 
+def test_other_lines_stay_in_order(spark, tmp_path):
+    texts = ["menu home\nfirst text\n\nlast line\n", "own words\nmenu home\n\nhome menu\nend", "menu home", None, ""]
+    table = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    table.coalesce(1).write.parquet(str(tmp_path / "menus"))
+    found = line_dedup.without_repeated_lines(spark.read.parquet(str(tmp_path / "menus"))).collect()
+    same([(r["doc_id"], r["text"]) for r in found], enumerate([texts[0], "own words\n\nend", "", None, ""]))
+    assert {r["doc_id"]: [m["line"] for m in r["removed"]] for r in found} == {0: [], 1: [1, 3], 2: [0], 3: [], 4: []}
+
+
 # Toxicity
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +15,99 @@ SHINGLE = 5
 # agrees with a probability above 0.9999.
 BANDS = 24
 
-# Wording by which works state their licence, with its SPDX name.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
-    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-]
+# Names by which works state their licence, by SPDX name.  A name without a version stands for
+# wordings that give none.
+NAMES = {
+    "MIT": ["MIT License", "MIT Licence", "Expat License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache Software License 2.0"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License 2.0", "Eclipse Public License v. 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0"],
+}
+GNU = {"GPL": ("General", ["2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"]), "AGPL": ("Affero General", ["3"])}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+VERBS = ["licensed", "released", "distributed", "available", "published", "provided"]
+
+
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def usual_notices() -> list[tuple[str, str]]:
+    """SPDX names and wordings; the words between asterisks tell a licence from similar ones."""
+    names = {k: list(v) for k, v in NAMES.items()}
+    notices = [
+        ("MIT", "Released under the MIT License."),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in CREATIVE_COMMONS),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+        ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ]
+    for short, (kind, versions) in GNU.items():
+        full = f"GNU {kind} Public License"
+        names[short] = [full, f"GNU {short}"]
+        for v in versions:
+            spdx = f"{short}-{v if '.' in v else v + '.0'}"
+            names[spdx] = [f"{name} {sign}{v}" for name in (full, f"{full} ({short})", f"GNU {short}", short) for sign in ("version ", "v")]
+            names[spdx] += [f"{short}v{v} License", f"GNU {short}v{v}", f"version {v} of the {full}"]
+            notices.append((spdx, f"*{full}* as published by the Free Software Foundation, either version {v} of the License, or (at your option) any later version"))
+    for short, full in CREATIVE_COMMONS.items():
+        for v in ("2.0", "2.5", "3.0", "4.0"):
+            names[f"CC-{short}-{v}"] = [f"CC {short} {v}", f"Creative Commons {full} {v}"]
+    for spdx, wordings in names.items():
+        if any(c.isdigit() for c in spdx):
+            notices.append((spdx, f"SPDX-License-Identifier: {spdx}"))
+        for name in wordings:
+            for start in ("under the", "under", "under a", "terms of the"):
+                text = f"{start} {name}"
+                notices += [(spdx, text)] if len(_words(text)) >= SHINGLE else [(spdx, f"{verb} {text}") for verb in VERBS]
+    return [n for n in dict.fromkeys(notices) if len(_words(n[1])) >= SHINGLE]
+
+
+NOTICES = usual_notices()
+
+
+def deciding_shingles(notice: str) -> list[list[str]]:
+    """For the version of a notice and its words between asterisks, the shingles that hold each as a whole."""
+    words = _words(notice)
+    numbers = [i for i, w in enumerate(words) if any(c.isdigit() for c in w)]
+    parts = [(numbers[0], next(i for i in numbers if i + 1 not in numbers) + 1)] if numbers else []
+    before, *marked = notice.split("*")
+    for nth, part in enumerate(marked):
+        if nth % 2 == 0:
+            parts.append((len(_words(before)), len(_words(before)) + len(_words(part))))
+        before += " " + part
+    shingles = range(len(words) - SHINGLE + 1)
+    return [[" ".join(words[i : i + SHINGLE]) for i in shingles if i <= start and end <= i + SHINGLE] for start, end in parts]
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = 0.8) -> DataFrame:
     """``row, doc_id, license, containment, word`` for each licence that a document states.
 
     A notice counts if the text holds at least ``containment`` of its five-word shingles in
-    one place; ``word`` is the number of the first word there.  Case and punctuation do not
-    matter.  Null, empty and shorter texts state none.  ``notices`` is a short list.  Other
+    one place, its version number and its words between asterisks among them; ``word`` is the
+    number of the first word there.  A licence without a version is left out where the text also
+    states one of its versions.  Case and punctuation do not matter.  Null, empty and shorter texts state none.  ``notices`` is a short list.  Other
     columns of ``docs`` are ignored.
 
     Windows of a text overlap by half.  A window meets a notice only if it holds the notice's
@@ -43,15 +115,19 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
     """
     spark = docs.sparkSession
     templates = (
-        spark.createDataFrame(notices, "license string, notice string")
-        .select("license", shingle_hashes(F.col("notice")).alias("wanted"))
+        spark.createDataFrame([(*n, deciding_shingles(n[1])) for n in notices], "license string, notice string, deciding array<array<string>>")
+        .select(
+            "license",
+            shingle_hashes(F.col("notice")).alias("wanted"),
+            F.transform("deciding", lambda part: F.flatten(F.transform(part, shingle_hashes))).alias("deciding"),
+        )
         .where(F.size("wanted") > 0)
         .withColumn("span", F.size("wanted"))
         .withColumn("band", F.explode(bands("wanted")))
     ).collect()
     spans = sorted({t["span"] for t in templates})
     minima = sorted({t["band"]["low"] for t in templates})
-    wanted = spark.createDataFrame(templates, "license string, wanted array<long>, span int, band struct<nth:int,low:long>")
+    wanted = spark.createDataFrame(templates, "license string, wanted array<long>, deciding array<array<long>>, span int, band struct<nth:int,low:long>")
 
     texts = numbered(docs.select("doc_id", "text")).select("row", "doc_id", shingle_hashes(F.col("text")).alias("found"))
     marked = F.filter(F.transform("found", lambda h, i: F.when(h.isin(minima), i)), lambda i: i.isNotNull())
@@ -75,14 +151,18 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
         .withColumn("band", F.explode(bands("window")))
     )
     held = F.size(F.array_intersect("wanted", "window")) / F.size(F.array_distinct("wanted"))
-    return (
+    stated = (
         built.join(F.broadcast(wanted), ["span", "band"])
         .withColumn("containment", held)
         .where(F.col("containment") >= containment)
+        .where(F.forall("deciding", lambda part: F.arrays_overlap(part, "window")))
         .withColumn("start", F.col("start") + F.array_position("window", F.array_intersect("window", "wanted")[0]).cast("int") - 1)
         .groupBy("row", "doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("start").alias("word"))
     )
+    each = stated.groupBy("row", "doc_id").agg(F.collect_list(F.struct("license", "containment", "word")).alias("all"))
+    exact = F.filter("all", lambda x: ~F.exists("all", lambda y: F.regexp(y["license"], F.concat(F.lit("^"), x["license"], F.lit("-[0-9]")))))
+    return each.select("row", "doc_id", F.inline(exact))
 
 
 def shingle_hashes(text: Column) -> Column:

@@ -260,10 +260,11 @@ def test_licences_are_found_whole_and_nearly_whole(spark, docs, tmp_path):
         text = f"{prose(i, rng.randint(0, 90))} {notice.upper()} {prose(i + 50, 30)}"
         rows.append((i, "a", text))
         expected.add((i, name))
-    rows.append((100, "a", "Licensed under a different arrangement between the two parties. " + prose(9, 50)))
+    other = len(rows)
+    rows.append((other, "a", "Licensed under a different arrangement between the two parties. " + prose(9, 50)))
     found = licenses.scan_licenses(store(spark, rows, str(tmp_path / "licences"))).collect()
     assert expected <= {(r["doc_id"], r["license"]) for r in found}
-    assert not [r for r in found if r["doc_id"] == 100]
+    assert not [r for r in found if r["doc_id"] == other]
     for r in found:
         shingles = notice_shingles(rows[r["doc_id"]][2])
         known = [set(notice_shingles(n)) for name, n in licenses.NOTICES if name == r["license"]]
@@ -272,6 +273,26 @@ def test_licences_are_found_whole_and_nearly_whole(spark, docs, tmp_path):
     assert licenses.scan_licenses(docs).count() == 0
 
 
+def test_usual_wordings_give_the_licence_and_its_version(spark, tmp_path):
+    header = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = [
+        ("Licensed under the MIT License", {"MIT"}),
+        ("This work is licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        ("This work is licensed under the GNU General Public License.", {"GPL"}),
+        (header.format("General", "2"), {"GPL-2.0"}),
+        (header.format("Lesser General", "2.1"), {"LGPL-2.1"}),
+        (header.format("Affero General", "3"), {"AGPL-3.0"}),
+        ("Licensed under the Apache License, Version 2.0 (the License)", {"Apache-2.0"}),
+        ("Licensed under the Apache License, Version 1.1", set()),
+        ("Licensed under CC BY-NC 4.0.", {"CC-BY-NC-4.0"}),
+        ("licensed under a Creative Commons Attribution 3.0 Unported License", {"CC-BY-3.0"}),
+    ]
+    rows = [(i, "a", f"{prose(i, 20)}. {t} {prose(i + 50, 20)}") for i, (t, _) in enumerate(texts)]
+    found = licenses.scan_licenses(store(spark, rows, str(tmp_path / "wordings"))).collect()
+    same([(r["doc_id"], r["license"]) for r in found], [(i, name) for i, (_, names) in enumerate(texts) for name in names])
+
+
 # Lines
 
 

@@ -28,6 +28,9 @@ NUMBER = re.compile(r"(?<![\w+])[(0-9](?:[()0-9]|[ .-](?=[(0-9]))*+")
 
 # Digits at the end of two mentions that make them similar; more are not compared.
 SHARED_DIGITS = 7
+PHONE_DIGITS = 15
+# Stands for all shapes in which the patterns find nothing.
+OTHER = ""
 MENTION = "start int, stop int, kind int, shape string, digits string"
 
 
@@ -39,7 +42,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 5, least_belief: float = 0
     as a phone number without its country code: every number-like run is a node of a random
     field, with potentials for its shape, between neighbours, and between runs of one text
     that end in the same digits.  A run gets the kind that message passing believes in by
-    at least ``least_belief``.  The potentials are the log odds of what the patterns find in
+    at least ``least_belief``.  Only phones can be told without a similar mention that a pattern
+    finds: a number without dots is no address, and one with a wrong check digit no card.  The potentials are the log odds of what the patterns find in
     all texts.  Null and empty texts have no mentions.  ``docs`` must read the same each
     time, as stored tables do; ``row`` is the number that ``numbered`` gives.
     """
@@ -93,7 +97,7 @@ def text_mentions(text: str) -> list[dict]:
     spans += [(*m.span(), 1) for m in IP.finditer(text) if all(_small(p) for p in m[0].split("."))]
     spans += [(*m.span(), 2) for m in CARD.finditer(text) if is_card(m[0])]
     if "+" in text:
-        spans += [(*m.span(), 3) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
+        spans += [(*m.span(), 3) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= PHONE_DIGITS]
     taken, nth, covered = sorted(spans), 0, 0
     for m in NUMBER.finditer(text):
         run = m[0].rstrip(" ().-")
@@ -158,12 +162,14 @@ def learn_potentials(mentions: DataFrame) -> tuple[dict[str, np.ndarray], np.nda
     Each factor is fitted by itself, for which the counts suffice.  That of similar runs
     comes from the mentions that the patterns find, since a run that they miss says nothing
     about its kind.  Only shapes that the patterns give a kind come to the driver; the
-    lengths of their groups bound their number.
+    lengths of their groups bound their number.  All others are counted together.
     """
     each = mentions.select(F.explode("mentions").alias("m")).select("m.*")
     counted = each.groupBy("shape").agg(*[F.sum((F.col("kind") == k).cast("long")).alias(f"k{k}") for k in range(NONE + 1)])
     known = counted.where(" + ".join(f"k{k}" for k in range(NONE)) + " > 0")
     shapes = {r["shape"]: _log_odds(np.array(r[1:], float)) for r in known.toLocalIterator()}
+    others = counted.where(" + ".join(f"k{k}" for k in range(NONE)) + " = 0").agg(F.sum(f"k{NONE}")).first()[0]
+    shapes[OTHER] = _log_odds(np.array([0] * NONE + [others or 0], float))
     following = F.slice("mentions", F.lit(2), F.greatest(F.size("mentions") - 1, F.lit(0)))
     pairs = F.zip_with("mentions", following, lambda x, y: F.struct(x["kind"].alias("a"), y["kind"].alias("b")))
     near = np.ones((NONE + 1, NONE + 1))
@@ -194,21 +200,32 @@ def _believed(found, shapes, near, similar, rounds, least) -> list[dict]:
     for i, m in enumerate(found):
         if len(m["digits"]) >= SHARED_DIGITS:
             alike[m["digits"][-SHARED_DIGITS:]].append(i)
-    linked = set()
+    own = np.stack([shapes.get(m["shape"], shapes[OTHER]) for m in found])
+    possible = np.zeros((len(found), NONE + 1), bool)
+    for i, m in enumerate(found):
+        possible[i, m["kind"]] = True
+        if m["kind"] == NONE:
+            possible[i, KINDS.index("phone")] = len(m["digits"]) <= PHONE_DIGITS
     for ring in alike.values():
-        if len({found[i]["kind"] for i in ring}) > 1:
+        missed = [i for i in ring if found[i]["kind"] == NONE]
+        if not missed or len(ring) == 1:
+            continue
+        links += [(i, j, similar) for i, j in pairwise(ring)]
+        if len(missed) < len(ring):
             # Each run of no known kind also meets the first known one.
             known = next(i for i in ring if found[i]["kind"] != NONE)
-            links += [(known, i, similar) for i in ring if found[i]["kind"] == NONE]
-            links += [(i, j, similar) for i, j in pairwise(ring)]
-            linked.update(ring)
-    if not linked:
-        return []
-    blank = np.zeros(NONE + 1)
-    own = np.stack([shapes.get(m["shape"], blank) for m in found])
+            links += [(known, i, similar) for i in missed]
+            possible[np.ix_(missed, sorted({found[i]["kind"] for i in ring}))] = True
+        if any(found[i]["shape"] in shapes for i in ring):
+            # The similar run tells more than a shape that the patterns do not know.
+            own[[i for i in missed if found[i]["shape"] not in shapes]] = 0.0
     for i, m in enumerate(found):
         if m["kind"] != NONE:
-            own[i] = np.where(np.arange(NONE + 1) == m["kind"], 0.0, -50.0)
+            own[i] = 0.0
+    own = np.where(possible, own, -50.0)
+    if not links:
+        belief = np.exp(own - np.logaddexp.reduce(own, axis=1, keepdims=True))
+        return _labelled(found, belief, least)
     a, b = np.array([(i, j) for i, j, _ in links]).T
     source, target = np.concatenate((a, b)), np.concatenate((b, a))
     factor = np.stack([f for *_, f in links] + [f.T for *_, f in links])
@@ -222,11 +239,15 @@ def _believed(found, shapes, near, similar, rounds, least) -> list[dict]:
     belief = own.copy()
     np.add.at(belief, target, sent)
     belief = np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
+    return _labelled(found, belief, least)
+
+
+def _labelled(found: list[dict], belief: np.ndarray, least: float) -> list[dict]:
     kinds = belief.argmax(1)
     return [
-        found[i] | {"kind": int(kinds[i])}
-        for i in sorted(linked)
-        if found[i]["kind"] == NONE and kinds[i] != NONE and belief[i, kinds[i]] >= least
+        m | {"kind": int(kinds[i])}
+        for i, m in enumerate(found)
+        if m["kind"] == NONE and kinds[i] != NONE and belief[i, kinds[i]] >= least
     ]
 
 

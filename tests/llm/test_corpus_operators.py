@@ -429,6 +429,16 @@ def test_later_mentions_of_a_number_get_its_kind(spark, tmp_path):
         assert spans == [f"+49 {number}", f"0{number}"]
 
 
+def test_a_number_mentioned_once_is_told_by_its_shape(spark, tmp_path):
+    # All numbers are made up for the test.
+    known = [(i, "a", f"{prose(i, 9)} +1 202 555 {1000 + i} {prose(i, 9)}") for i in range(150)]
+    dated = [(200 + i, "a", f"{prose(i, 9)} 2025-01-{10 + i % 20} {prose(i, 9)}") for i in range(150)]
+    single = [(400, "a", "call 1 202 555 0123 today"), (401, "a", "call 1 202 555 0124 or 1 202 555 0124"), (402, "a", "part 1234 5678 9012 3456")]
+    found = personal_data.find_personal_data(store(spark, known + dated + single, str(tmp_path / "single"))).where("doc_id >= 200").collect()
+    expected = {400: "phone:5:19", 401: "phone:5:19,phone:23:37"}
+    assert {r["doc_id"]: r["spans"] for r in found if r["spans"]} == expected
+
+
 def test_empty_tables_give_empty_results(spark, no_docs, ranks):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     for found in (

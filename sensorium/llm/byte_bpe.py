@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import numbered, slices
+from sensorium.llm.common import ROW, numbered, slices
 
 # Code points whose boundaries are found in one go, and tokens decoded in one go.
 SCAN_CHARS = 1 << 20
@@ -55,7 +55,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     texts = numbered(docs.select("doc_id", "text")).select("row", "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(encoded, f"row long, doc_id {kind}, ids binary, ends binary")
+    return texts.mapInArrow(encoded, f"{ROW}, doc_id {kind}, ids binary, ends binary")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -16,6 +16,11 @@ from sensorium.operators.materialize import ensure_checkpoint_dir
 WHITE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# How ``numbered`` identifies a row, as a column of a schema.
+ROW = "row struct<file:bigint,at:bigint>"
+
+# Bits that tell which hashes of a table may be in another, and how many share a broadcast row.
+MARKS = 1 << 26
 CHUNK_BYTES = 1 << 20
 _WHITE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -32,11 +37,29 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
-    """``docs`` with a unique number per row, since ids may be null or repeated.
+    """``docs`` with the file of each row and its place there, since ids may be null or repeated.
+
+    ``docs`` must read Parquet files.  Each scan then gives a row the same number, also when
+    executors come or go in between and Spark splits the files elsewhere.
+    """
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    return docs.withColumn(name, F.struct(file, F.col("_metadata.row_index").alias("at")))
+
+
+def likely_in(df: DataFrame, hashed: Column, known: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose hash is in the only column of ``known``, and few others.
 
-    The numbers are the same in each scan as long as ``docs`` reads stored files.
+    It spares the others a shuffle as long as ``known`` has far fewer rows than ``MARKS``;
+    what it broadcasts has at most one row for 64 of them.
     """
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    mark = F.pmod(hashed, F.lit(MARKS))
+    place, bit = F.shiftright(mark, 6), mark.bitwiseAND(63).cast("int")
+    hashes = known.select(F.col(known.columns[0]).alias("hashed"))
+    marked = F.pmod("hashed", F.lit(MARKS))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), marked.bitwiseAND(63).cast("int"))
+    marks = hashes.groupBy(F.shiftright(marked, 6).alias("marks_at")).agg(F.bit_or(one).alias("marks"))
+    met = df.join(F.broadcast(marks), place == F.col("marks_at"))
+    return met.where(F.call_function("shiftright", F.col("marks"), bit).bitwiseAND(1) == 1).drop("marks_at", "marks")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

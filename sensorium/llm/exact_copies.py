@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import WHITE, let, numbered, stored
+from sensorium.llm.common import WHITE, let, likely_in, numbered, stored
 
 
 def exact_copies(docs: DataFrame, block_bytes: int = 8192) -> DataFrame:
@@ -18,7 +18,8 @@ def exact_copies(docs: DataFrame, block_bytes: int = 8192) -> DataFrame:
     ignored.
 
     Only texts that share length and hash with another can be equal, so the others are
-    groups of one from the start.  The rest are compared as a whole, by ``text_names``.
+    groups of one from the start and stay where they are.  The rest are compared as a whole,
+    by ``text_names``.
     """
     texts = numbered(docs.select("doc_id", "text")).select(
         "row", "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"), _body()
@@ -35,24 +36,24 @@ def exact_copies(docs: DataFrame, block_bytes: int = 8192) -> DataFrame:
     )
     alike = stored(profile.groupBy("size", "hash").count().where("count > 1").drop("count"))
     open_rows = stored(profile.join(alike, ["size", "hash"], "left_semi").select("row", "size"))
-    names = text_names(texts.select("row", "body").join(open_rows, "row"), block_bytes)
+    bodies = likely_in(texts.select("row", "body"), F.xxhash64("body"), alike.select("hash"))
+    names = text_names(bodies.join(open_rows.hint("merge"), "row"), block_bytes)
     members = stored(profile.drop("hash", "size").join(names, "row", "left"))
     order = F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.col("row").alias("row"))
     groups = stored(
         members.where("name is not null")
         .groupBy("size", "name")
         .agg(F.min(order).alias("stays"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
     )
-    alone = F.col("group_size").isNull()
-    return members.join(groups, ["size", "name"], "left").select(
-        "row",
-        "doc_id",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        (alone | (F.col("stays.row") == F.col("row"))).alias("kept"),
-        "text_sha256",
+    grouped = members.join(groups, ["size", "name"]).select(
+        "row", "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
+        (F.col("stays.row") == F.col("row")).alias("kept"), "text_sha256",
     )
+    alone = members.where("name is null").select(
+        "row", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"), "text_sha256",
+    )
+    return grouped.unionByName(alone)
 
 
 def _body():

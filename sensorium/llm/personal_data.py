@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import numbered, slices, stored
+from sensorium.llm.common import ROW, numbered, slices, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 NONE = len(KINDS)
@@ -68,7 +68,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 5, least_belief: float = 0
             )
 
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    return mentions.mapInArrow(labelled, f"row long, doc_id {kind}, {counts}, base string, spans string")
+    return mentions.mapInArrow(labelled, f"{ROW}, doc_id {kind}, {counts}, base string, spans string")
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     texts = numbered(docs.select("doc_id", "text")).select("row", "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(found, f"row long, doc_id {kind}, mentions array<struct<{MENTION.replace(' ', ':').replace(',:', ',')}>>, agree long, differ long")
+    return texts.mapInArrow(found, f"{ROW}, doc_id {kind}, mentions array<struct<{MENTION.replace(' ', ':').replace(',:', ',')}>>, agree long, differ long")
 
 
 def text_mentions(text: str) -> list[dict]:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import numbered, stored, word_chunks
+from sensorium.llm.common import ROW, numbered, stored, word_chunks
 from sensorium.llm.components import connected_components
 
 BITS = 64
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), found], ["row", "doc_id", "print"])
 
     texts = numbered(docs.select("doc_id", "text")).select("row", "doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
+    return texts.mapInArrow(hashed, f"{ROW}, doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import numbered, slices, word_chunks
+from sensorium.llm.common import ROW, numbered, slices, word_chunks
 
 BUCKETS = 1 << 18
 # Bytes at the beginning of a word that are features of their own.
@@ -54,7 +54,7 @@ def classify(
 
     texts = numbered(docs.select("doc_id", F.col("text").cast("binary").alias("text"))).select("row", "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(scored, f"row long, doc_id {kind}, " + ", ".join(f"`{c}` double" for c in categories))
+    return texts.mapInArrow(scored, f"{ROW}, doc_id {kind}, " + ", ".join(f"`{c}` double" for c in categories))
 
 
 def text_features(text: bytes) -> np.ndarray:

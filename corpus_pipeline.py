@@ -4,6 +4,11 @@
 
 reads ``TABLES_DIR/documents.parquet``.  Each stage sees all that the one before it kept, as
 a stored table, so a lost executor never costs more than the stage at work.
+
+All stages but the last return the columns of their documents, whatever further ones there
+are.  Rows are told apart by their place in the table, so null and repeated ids do no harm.
+An empty table stays empty.  A null text counts as an empty one, and the quality rules reject
+both.
 """
 
 from __future__ import annotations
@@ -43,9 +48,9 @@ def source_mixing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     A pass that ends within a document takes it if it takes at least half of its words.
     """
     sizes, taken = mix_sources(docs)
-    whole = taken.join(sizes.select("row", "size"), "row").where("2 * words >= size").select(F.col("row").alias("of_row"), "slot")
-    mixed = numbered(docs, "corpus_row").join(whole, F.col("corpus_row") == F.col("of_row"))
-    return mixed.repartitionByRange("slot", "corpus_row").sortWithinPartitions("slot", "corpus_row").select(docs.columns)
+    whole = taken.join(sizes.select("row", "size"), "row").where("2 * words >= size").select("row", "slot")
+    mixed = _whole_rows(docs).join(whole, "row")
+    return mixed.repartitionByRange("slot", "row").sortWithinPartitions("slot", "row").select("document.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -57,8 +62,12 @@ def tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rows = verdicts.where("kept").select(F.col("row").alias("corpus_row"))
-    return numbered(docs, "corpus_row").join(rows, "corpus_row", "left_semi").select(docs.columns)
+    return _whole_rows(docs).join(verdicts.where("kept"), "row", "left_semi").select("document.*")
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """``row, document``: each row of ``docs`` as one value, whose column names cannot clash."""
+    return numbered(docs.select(F.struct("*").alias("document")))
 
 
 STAGES = [

@@ -62,6 +62,11 @@ def likely_in(df: DataFrame, hashed: Column, known: DataFrame) -> DataFrame:
     return met.where(F.call_function("shiftright", F.col("marks"), bit).bitwiseAND(1) == 1).drop("marks_at", "marks")
 
 
+def apart(df: DataFrame) -> DataFrame:
+    """``df`` with columns of its own, so that it can be grouped with a table it comes from."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once a row, also where a lambda uses it."""
     return F.transform(F.array(value), body)[0]

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from sensorium.llm import (
     byte_bpe,
     exact_copies,
+    hard_negatives,
     licenses,
     line_dedup,
     mixing,
     personal_data,
     quality,
     simhash,
+    source_divergence,
     toxicity,
     web_archive,
 )
@@ -105,3 +107,28 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     return web_archive.merge_index(web_archive.read_archives(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
     )
+
+
+def address_rules(spark: SparkSession) -> DataFrame:
+    """Which hosts, and which of their paths, a corpus may take pages from."""
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+    return spark.createDataFrame(rules, "host string, path string, verdict string")
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the word use of each source lies from others of its language, and in which terms."""
+    return source_divergence.source_divergence(documents(spark, tables))
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, for training on close vectors of other labels.
+
+    Components count in steps of 1/256.  Every seventh label is moved on by one, which gives
+    the groups some wrong members.
+    """
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet")
+    whole = rows.where("embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = whole.select(F.col("vec_id").alias("id"), label.cast("long").alias("label"), steps.alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.operators.materialize import ensure_checkpoint_dir
@@ -21,6 +21,8 @@ ROW = "row struct<file:bigint,at:bigint>"
 
 # Bits that tell which hashes of a table may be in another, and how many share a broadcast row.
 MARKS = 1 << 26
+# Spark's own row numbers hold the partition above these bits.
+PART_BITS = 33
 CHUNK_BYTES = 1 << 20
 _WHITE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 
@@ -62,6 +64,19 @@ def likely_in(df: DataFrame, hashed: Column, known: DataFrame) -> DataFrame:
     return met.where(F.call_function("shiftright", F.col("marks"), bit).bitwiseAND(1) == 1).drop("marks_at", "marks")
 
 
+def consecutive(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored with a running number for its rows, in their order and without gaps.
+
+    Only the sizes of the partitions are summed up in one place.
+    """
+    table = stored(df.withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, PART_BITS)
+    before = F.sum("part_rows").over(Window.orderBy("part")) - F.col("part_rows")
+    parts = table.groupBy(part.alias("part")).agg(F.count("*").alias("part_rows")).select("part", before.alias("part_start"))
+    within = F.col(name).bitwiseAND((1 << PART_BITS) - 1)
+    return table.join(F.broadcast(parts), part == F.col("part")).withColumn(name, within + F.col("part_start")).drop("part", "part_start")
+
+
 def apart(df: DataFrame) -> DataFrame:
     """``df`` with columns of its own, so that it can be grouped with a table it comes from."""
     return df.select(*[F.col(c).alias(c) for c in df.columns])

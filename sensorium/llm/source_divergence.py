@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import apart, slices, stored, word_chunks
+from sensorium.llm.common import apart, consecutive, slices, stored, word_chunks
 
 # Letters make up terms: ASCII ones, lower-cased, and all bytes of other signs.
 LETTERS = bytes(ord(" ") if b < 0x80 and not chr(b).isalpha() else b for b in range(256)).lower()
@@ -43,7 +43,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, smoothing: int = 5, t
     terms = counted.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), each)
     # Neighbours in this order get neighbouring numbers, so a block keeps the order of terms.
     terms = terms.where(F.col("docs") >= min_docs).orderBy("lang", "term")
-    terms = stored(terms.select(F.monotonically_increasing_id().alias("id"), "lang", "term", "counts"))
+    terms = consecutive(terms.select("lang", "term", "counts"), "id")
     groups = stored(_totals(counted, terms, smoothing))
 
     found = stored(_priced_blocks(terms, groups, smoothing, top_terms))

@@ -75,7 +75,7 @@ def load_collector_files(spark: SparkSession, landing: str, file_name: Column, b
     The files name a ``line_id`` beside the reading fields and may have more columns, which
     are ignored.  ``file_name`` makes ``source_file`` from ``_metadata``.
     """
-    lines = csv.read_text_csv(spark, landing, ("line_id", *csv.READING_FIELDS), file_name=file_name.alias("source_file"))
+    lines = csv.read_text_csv(spark, landing, ("line_id", *csv.READING_FIELDS), True, file_name.alias("source_file"))
     load_lines(spark, lines.withColumn("line_id", F.col("line_id").cast("long")), f"{base}/readings", f"{base}/quarantine")
     return read_ingested(spark, f"{base}/readings", f"{base}/quarantine")
 
@@ -86,7 +86,7 @@ def admit_files(spark: SparkSession, landing: str, file_name: Column, readings_p
     The lines of admitted files become the table of typed readings at ``readings_path``.  A
     file with an unreadable value or time is held back whole, for its sender to mend.
     """
-    lines = csv.read_text_csv(spark, landing, file_name=file_name.alias("source_file"))
+    lines = csv.read_text_csv(spark, landing, line_breaks=True, file_name=file_name.alias("source_file"))
     verdicts = checkpointed(ingest.file_verdicts(lines))
     admitted = sized_for_join(verdicts.where("admitted").select("source_file"))
     store.write_table(csv.typed_readings(lines.join(admitted, "source_file", "left_semi")), readings_path)

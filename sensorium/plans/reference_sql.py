@@ -706,3 +706,68 @@ SELECT device, row_count, missing_count, last_time,
        (SELECT count(*) FROM stats s WHERE s.device = sent.device AND value_count > 1 AND value_min = value_max) AS constant_series
 FROM sent
 """
+
+# Normalised readings with a time, a series and a value.
+_VALUES = f"""
+    SELECT time, site, device, metric, unit, value FROM ({NORMALIZED_READINGS})
+    WHERE time IS NOT NULL AND site IS NOT NULL AND device IS NOT NULL AND metric IS NOT NULL AND value IS NOT NULL
+"""
+
+ASOF_PAIRS_SQL = f"""
+WITH v AS ({_VALUES}),
+t AS (
+    SELECT site, device, time, value, unit FROM v WHERE metric = 'temperature'
+    QUALIFY row_number() OVER (PARTITION BY site, device, time ORDER BY value DESC, unit DESC NULLS LAST) = 1
+)
+SELECT h.time, h.site, h.device, h.value AS humidity, t.time AS temperature_time, t.value AS temperature, t.unit AS temperature_unit
+FROM (SELECT * FROM v WHERE metric = 'humidity') h
+ASOF LEFT JOIN t ON h.site = t.site AND h.device = t.device AND h.time >= t.time
+"""
+
+LEVEL_SHIFTS_SQL = f"""
+WITH v AS (SELECT *, value - avg(value) OVER (PARTITION BY site, device, metric) AS off FROM ({_VALUES})),
+p AS (SELECT site, device, metric, time, count(*) AS n, sum(off) AS s, sum(value) AS total, sum(off * off) AS q FROM v GROUP BY ALL),
+w AS (
+    SELECT *, sum(n) OVER b AS n1, sum(s) OVER b AS s1, sum(total) OVER b AS t1,
+           sum(n) OVER a AS n_all, sum(s) OVER a AS s_all, sum(total) OVER a AS t_all, sum(q) OVER a AS q_all
+    FROM p
+    WINDOW a AS (PARTITION BY site, device, metric),
+           b AS (PARTITION BY site, device, metric ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+e AS (
+    SELECT *, (s1 * s1 / n1 + (s_all - s1) * (s_all - s1) / (n_all - n1) - s_all * s_all / n_all) / q_all AS explained
+    FROM w
+    WHERE n1 >= 10 AND n_all - n1 >= 10
+      AND (site, device, metric) IN (SELECT (site, device, metric) FROM v GROUP BY site, device, metric HAVING min(value) < max(value))
+)
+SELECT site, device, metric, time AS shift_time, n1 AS count_before, t1 / n1 AS mean_before,
+       n_all - n1 AS count_after, (t_all - t1) / (n_all - n1) AS mean_after, explained
+FROM (SELECT *, max(explained) OVER (PARTITION BY site, device, metric) AS best FROM e)
+WHERE explained >= best - 1e-9
+QUALIFY row_number() OVER (PARTITION BY site, device, metric ORDER BY time) = 1
+"""
+
+TIME_WEIGHTED_MEANS_SQL = f"""
+WITH p AS (SELECT site, device, metric, time, avg(value) AS value FROM ({_VALUES}) GROUP BY ALL),
+h AS (SELECT *, lead(time) OVER (PARTITION BY site, device, metric ORDER BY time) AS until FROM p),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', time), until, INTERVAL 1 DAY)) AS day FROM h WHERE until IS NOT NULL),
+s AS (
+    SELECT *, epoch(least(until, day + INTERVAL 1 DAY)) - epoch(greatest(time, day)) AS seconds FROM d
+)
+SELECT day::DATE AS day, site, device, metric, sum(seconds) AS held_seconds, sum(value * seconds) / sum(seconds) AS weighted_mean
+FROM s WHERE seconds > 0 GROUP BY ALL
+"""
+
+OUTAGE_CAUSES_SQL = """
+WITH r AS (SELECT site, device, time FROM readings WHERE site IS NOT NULL AND device IS NOT NULL AND time IS NOT NULL),
+t AS (SELECT DISTINCT * FROM r),
+n AS (SELECT *, lead(time) OVER (PARTITION BY site, device ORDER BY time) AS until FROM t),
+s AS (
+    SELECT site, device, time AS silence_start, until AS silence_end FROM n
+    WHERE coalesce(until, (SELECT max(time) FROM r)) - time > INTERVAL 86400 SECONDS
+)
+SELECT s.site, s.device, silence_start, silence_end, count(r.time) AS other_rows
+FROM s LEFT JOIN r ON r.site = s.site AND r.device <> s.device AND r.time > silence_start
+    AND (silence_end IS NULL OR r.time < silence_end)
+GROUP BY ALL
+"""

@@ -10,10 +10,12 @@ from __future__ import annotations
 import csv
 import re
 import urllib.parse
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -41,28 +43,32 @@ def text_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType(), True) for f in fields])
 
 
-def files_by_header(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> dict[str, list[str]]:
-    """The CSV files under ``path``, grouped by their header lines; empty files are left out.
+def file_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file, header``: the first line with text of each CSV file under ``path``.
 
-    Only lines that name all ``fields`` leave the scan.  A file without such a line fails.
-    The file names come to the driver, which lists the same files for every read.
+    Large files are read only as far as their header.  A part that ends before its file does
+    fills a task of its own, so the task stops there; small files share a task and are read
+    whole.  Files without text are left out.
     """
     text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    header = F.when((start == 0) & F.col("value").rlike(r"\S"), F.col("value"))
+    fills_task = start + length < F.col("_metadata.file_size")
     lines = text.select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("at"), "value",
+        F.col("_metadata.file_path").alias("file"), header.alias("header"), (fills_task & ((start > 0) | header.isNotNull())).alias("done")
     )
-    named = reduce(Column.__and__, [F.contains("value", F.lit(f)) for f in fields], F.col("start") == 0)
-    headers = dict(lines.where(named).groupBy("file").agg(F.min_by("value", "at")).collect())
-    known = {file_pattern(f) for f in headers}
-    if others := [f for f in map(file_pattern, text.inputFiles()) if f not in known]:
-        rest = spark.read.text(others).select("value", "_metadata.file_path")
-        if found := rest.where(F.trim("value") != "").first():
-            raise ValueError(f"{found['file_path']} has no header with the columns {', '.join(fields)}")
-    groups = defaultdict(list)
-    for file, header in headers.items():
-        groups[header].append(file_pattern(file))
-    return groups
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[str] = set()
+        for batch in batches:
+            named = batch.filter(batch.column("header").is_valid()).select(["file", "header"])
+            files, places = np.unique(named.column("file").to_numpy(zero_copy_only=False).astype(str), return_index=True)
+            yield named.take(pa.array([p for f, p in zip(files, places) if f not in known], pa.int64()))
+            known.update(files)
+            if pc.any(batch.column("done")).as_py():
+                return
+
+    return lines.mapInArrow(first_lines, "file string, header string")
 
 
 def file_pattern(url: str) -> str:
@@ -77,7 +83,7 @@ def read_text_csv(
     spark: SparkSession,
     path: str | list[str],
     fields: Sequence[str] = READING_FIELDS,
-    line_breaks: bool = True,
+    line_breaks: bool = False,
     file_name: Column | None = None,
 ) -> DataFrame:
     """The columns ``fields`` of CSV files as text, bound by each file's header.
@@ -86,16 +92,18 @@ def read_text_csv(
     column, or a line with another number of fields than its header, fails the read.  An
     empty field and a quoted empty field both read as the empty string.
 
-    Quoted fields may hold line breaks, so one task reads a whole file.  Where large files
-    are known to have none, ``line_breaks=False`` spreads each over many tasks.
-    ``file_name``, a column made from ``_metadata``, is added to each line.
+    Many tasks share a large file.  With ``line_breaks``, quoted fields may hold line breaks
+    and one task reads a whole file; without, such a field fails the read.  ``file_name``, a
+    column made from ``_metadata``, is added to each line.  File names come to the driver only
+    where headers differ.
     """
     parts = []
-    groups = files_by_header(spark, path, fields)
-    for header, files in groups.items():
+    headers = file_headers(spark, path)
+    groups = headers.groupBy("header").agg(F.min("file")).collect()
+    for header, example in groups:
         names = [name or _NO_NULL_TEXT for name in next(csv.reader([header.rstrip("\r")]))]
         if missing := [f for f in fields if f not in names]:
-            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+            raise ValueError(f"the header of {example} lacks the columns {', '.join(missing)}")
         reader = (
             spark.read.schema(text_schema(names))
             .option("header", True)
@@ -110,7 +118,8 @@ def read_text_csv(
         )
         if not header.endswith("\r"):
             reader = reader.option("lineSep", "\n")
-        lines = reader.csv(path if len(groups) == 1 else files)
+        alike = headers.where(F.col("header") == header).select("file")
+        lines = reader.csv(path if len(groups) == 1 else [file_pattern(f) for f, in alike.collect()])
         parts.append(lines.select(*fields, *([] if file_name is None else [file_name])))
     if not parts:
         return spark.createDataFrame([], text_schema([*fields, *([] if file_name is None else ["source_file"])]))
@@ -133,7 +142,7 @@ def typed_readings(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) ->
     return lines.where(readable).select(*[typed[c].alias(c) for c in READING_FIELDS], *extra)
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], line_breaks: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], line_breaks: bool = False) -> DataFrame:
     """Typed readings ``time, site, device, metric, unit, value`` from landed CSV files.
 
     Missing-value tokens become NULL in every column, other text is kept exactly,

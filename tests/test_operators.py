@@ -218,7 +218,7 @@ def test_csv_ignores_further_columns_and_keeps_line_breaks(spark, tmp_path):
     with open(tmp_path / "windows.csv", "w", newline="\r\n") as file:
         file.write(f"site,device,metric,unit,time,value\ns,d2,m,u,{time},2\n")
     _write_text(str(tmp_path / "empty.csv"), "")
-    rows = csv.scan_csv(spark, str(tmp_path)).collect()
+    rows = csv.scan_csv(spark, str(tmp_path), line_breaks=True).collect()
     assert {(r["site"], r["device"], r["value"]) for r in rows} == {("s\r\n1", "d1", 1.0), ("s", "d2", 2.0)}
 
 

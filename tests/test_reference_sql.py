@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sensorium.plans import filter_jobs, fleet_jobs, load_jobs, outlier_jobs, request_jobs, series_jobs, summary_jobs
+from sensorium.plans import filter_jobs, fleet_jobs, history_jobs, load_jobs, outlier_jobs, request_jobs, series_jobs, summary_jobs
 from sensorium.plans import reference_sql as sql
 from tests.conftest import norm_value, assert_same_rows, duck, rows_of
 
@@ -73,6 +73,10 @@ CASES = [
     (fleet_jobs.late_data_impact, sql.LATE_DATA_IMPACT_SQL, False),
     (fleet_jobs.daily_gap_filled, sql.DAILY_GAP_FILLED_SQL, False),
     (fleet_jobs.device_health, sql.DEVICE_HEALTH_SQL, False),
+    (history_jobs.asof_pairs, sql.ASOF_PAIRS_SQL, False),
+    (history_jobs.level_shifts, sql.LEVEL_SHIFTS_SQL, False),
+    (history_jobs.time_weighted_means, sql.TIME_WEIGHTED_MEANS_SQL, False),
+    (history_jobs.outage_causes, sql.OUTAGE_CAUSES_SQL, False),
 ]
 
 

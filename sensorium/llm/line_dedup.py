@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import WHITE, let, numbered, stored
+from sensorium.llm.common import WHITE, let, likely_in, numbered, stored
+from sensorium.llm.components import connected_components
 
 # Words are counted by this many buckets of their hashes, whatever the size of the corpus.
 BUCKETS = 1 << 19
 HASH_BITS = 55
-# Bits of the array that keeps most lines without a candidate out of the shuffle.
-MARKS = 1 << 22
-# Columns of a set of words, and their names where it is the earlier one of a pair.
-EARLIER = {"id": "first", "size": "n", "parity": "bits", "at": "place"}
+# How often sets of words are first compared with just one holder of each rare word.
+STARS = 2
+# Columns of a set of words, and their names where it is the other one of a pair.
+OTHER = {"id": "other", "size": "other_size", "parity": "bits", "at": "place", "group": "other_group"}
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``row, doc_id, text, removed`` for each document: its text without the lines of ``repeated_lines``.
 
     The other lines stay in order, and a text without repeated lines stays as it is.
-    ``removed`` lists ``line, line_id, first_line_id, links`` of the lines taken out.
+    ``removed`` lists ``line, first_row, first_line`` of the lines taken out.
     """
-    each = F.struct("line", "line_id", "first_line_id", "links")
+    each = F.struct("line", "first_row", "first_line")
     removed = stored(repeated_lines(docs, similarity).groupBy("row").agg(F.sort_array(F.collect_list(each)).alias("removed")))
     rest = let(F.split("text", "\n"), lambda lines: F.array_join(
         F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed.line")), lambda i: F.get(lines, i)), "\n"
@@ -36,58 +37,30 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``row, line_id, doc_id, line, first_line_id, links`` for each line that an earlier one matches.
+    """``row, line, first_row, first_line`` for each line that is not the first of its group.
 
     Lines match when the Jaccard similarity of their sets of words is at least
-    ``similarity``; equal sets always do.  Earlier is by the order of the stored table, and
-    ``line`` counts from 0.  Lines without words never match; null and empty texts have none.
-    ``first_line_id`` is the earliest match, and ``links`` the number of other sets of words
-    that match and came up before this one.  ``docs`` must read the same each time, as
-    stored tables do; ``row`` is the number that ``numbered`` gives.  Other columns are ignored.
-    """
-    profile, sets, links = _compared(docs, similarity)
-    matched = links.groupBy("id").agg(F.min("first").alias("first"), F.count("*").alias("links"))
-    firsts = stored(sets.join(matched, "id", "left").select(
-        "key", "size", F.coalesce("first", "id").alias("first_line_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links")
-    ))
-    return profile.join(firsts, ["key", "size"]).where("line_id <> first_line_id").select(
-        "row", "line_id", "doc_id", "line", "first_line_id", "links"
-    )
-
-
-def similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``line_id, earlier_line_id`` for every two different sets of words that match.
-
-    The first line with a set of words stands for all lines with it.
-    """
-    return _compared(docs, similarity)[2].select(F.col("id").alias("line_id"), F.col("first").alias("earlier_line_id"))
-
-
-def _compared(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All lines, their distinct sets of words, and the pairs ``id, first`` of sets that match.
-
-    Two sets that match share a word among their rarest few, so each set meets all earlier
-    holders of such a word.
+    ``similarity``; equal sets always do.  Lines that match directly or through others form a
+    group, and its first line, by ``row`` and ``line``, stays.  ``line`` counts from 0.  Lines
+    without words are in no group; null and empty texts have none.  ``row`` is the number that
+    ``numbered`` gives.  Other columns are ignored.
     """
     lines = text_lines(docs)
-    ranks = word_ranks(lines)
-    profile = stored(lines.select("row", "line_id", "doc_id", "line", ranked_words(F.col("words"), ranks).alias("ids")).select(
-        "row", "line_id", "doc_id", "line",
-        F.xxhash64("ids").alias("key"),
-        F.size("ids").alias("size"),
-        parity("ids").alias("parity"),
-        F.slice("ids", F.lit(1), F.size("ids") - F.ceil(F.size("ids") * similarity).cast("int") + 1).alias("rarest"),
-    ))
-    sets = stored(profile.groupBy("key", "size", "parity", "rarest").agg(F.min("line_id").alias("id")))
-    entries = sets.select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
-    met = entries.join(entries.withColumnsRenamed(EARLIER), "word")
-    return profile, sets, _matches(lines, ranks, _candidates(met, similarity), similarity)
+    profile = stored(line_profiles(lines, word_ranks(lines), similarity))
+    sets = profile.groupBy("key", "check", "size", "parity", "rarest").agg(F.min(F.struct("row", "line")).alias("first"))
+    sets = stored(sets.withColumn("id", F.monotonically_increasing_id()))
+    groups = stored(sets.select("id", "key", "check", "first").join(set_groups(lines, sets, similarity), "id", "left"))
+    firsts = groups.where("root is not null").groupBy("root").agg(F.min("first").alias("group_first"))
+    firsts = stored(groups.join(stored(firsts), "root", "left").select("key", "check", F.coalesce("group_first", "first").alias("first")))
+    return profile.select("row", "line", "key", "check").join(firsts, ["key", "check"]).where(
+        F.struct("row", "line") != F.col("first")
+    ).select("row", "line", F.col("first.row").alias("first_row"), F.col("first.line").alias("first_line"))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``line_id, row, doc_id, line, words`` for each line with words."""
-    texts = numbered(docs.select("doc_id", "text")).select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    return numbered(texts, "line_id").where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
+    """``row, line, words`` for each line with words."""
+    texts = numbered(docs.select("text")).select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    return texts.where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def word_ranks(lines: DataFrame) -> Column:
@@ -101,6 +74,19 @@ def word_ranks(lines: DataFrame) -> Column:
     return F.lit(bytes(ranks))
 
 
+def line_profiles(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
+    """``row, line`` with what tells sets of words apart, and the hashes of their rarest words.
+
+    Two sets that match share a word among these.
+    """
+    ids = lines.select("row", "line", ranked_words(F.col("words"), ranks).alias("ids"))
+    rarest = F.slice("ids", F.lit(1), F.size("ids") - F.ceil(F.size("ids") * similarity - 1e-9).cast("int") + 1)
+    return ids.select(
+        "row", "line", F.xxhash64("ids").alias("key"), F.hash("ids").alias("check"), F.size("ids").alias("size"),
+        parity("ids").alias("parity"), F.transform(rarest, lambda w: w.bitwiseAND((1 << 31) - 1).cast("int")).alias("rarest"),
+    )
+
+
 def ranked_words(words: Column, ranks: Column) -> Column:
     """The distinct words of a line as numbers, rare ones first: a rank above bits of the hash."""
     parts = F.filter(F.split(words, WHITE + "+"), lambda w: w != "")
@@ -118,41 +104,56 @@ def parity(ids: str) -> Column:
     return F.aggregate(ids, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
 
 
-def _candidates(met: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``id, first`` whose sizes, common rare words and parities allow the similarity."""
-    least = F.ceil((F.col("size") + F.col("n")) * (similarity / (1 + similarity)) - 1e-9)
+def set_groups(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``id, root`` for each of ``sets`` that matches another: the group that they form.
+
+    Each set first meets one holder of each of its rare words, which puts most of a large
+    group together.  Then sets of different groups that share a rare word meet, so no
+    connection is lost, while those already together are not compared in pairs.
+    """
+    holders = sets.select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
+    shared = holders.groupBy("word").count().where("count > 1")
+    holders = stored(likely_in(holders, F.xxhash64("word"), shared.select(F.xxhash64("word"))))
+    links, groups = None, None
+    for nth in range(STARS + 1):
+        known = holders.withColumn("group", F.col("id"))
+        if groups is not None:
+            known = stored(holders.join(groups, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root"))
+            mixed = stored(known.groupBy("word").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("word"))
+            known = known.join(mixed, "word", "left_semi")
+        others = known
+        if nth < STARS:
+            columns = ["id", "size", "parity", "at", "group"]
+            others = stored(known.groupBy("word").agg(F.min_by(F.struct(*columns), F.xxhash64(F.lit(nth), "id")).alias("one")).select("word", "one.*"))
+        others = others.withColumnsRenamed(OTHER)
+        apart = F.col("group") < F.col("other_group") if nth == STARS else F.col("group") != F.col("other_group")
+        pairs = known.join(others, "word").where(apart & _may_match(similarity)).select("id", "other").distinct()
+        found = matches(lines, sets, pairs, similarity)
+        links = found if links is None else links.unionByName(found)
+        groups = stored(connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b"))).select(F.col("node").alias("id"), "root"))
+    return groups
+
+
+def _may_match(similarity: float) -> Column:
+    """Whether the sizes, places of the shared word and parities of two sets allow the similarity."""
+    size, other, at, place = map(F.col, ("size", "other_size", "at", "place"))
+    least = F.ceil((size + other) * (similarity / (1 + similarity)) - 1e-9)
     # The rare words before the shared one can add at most the shorter run of them.
-    possible = F.least(F.col("size") - F.col("at"), F.col("n") - F.col("place")) + F.least("at", "place")
-    return (
-        met.where("first < id")
-        .where((F.col("n") >= F.col("size") * similarity) & (F.col("size") >= F.col("n") * similarity))
-        .where(possible >= least)
-        .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("bits"))) <= F.col("size") + F.col("n") - 2 * least)
-        .select("id", "first")
-        .distinct()
-    )
+    possible = F.least(size - at, other - place) + F.least(at, place)
+    differ = F.bit_count(F.col("parity").bitwiseXOR(F.col("bits")))
+    return (other >= size * similarity - 1e-9) & (size >= other * similarity - 1e-9) & (possible >= least) & (differ <= size + other - 2 * least)
 
 
-def _matches(lines: DataFrame, ranks: Column, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` whose whole sets of words match."""
+def matches(lines: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs (id, other)`` whose lines have words that match."""
     pairs = stored(pairs)
-    needed = pairs.select(F.explode(F.array("id", "first")).alias("line_id")).distinct()
-    sets = lines.where(_marked(needed)).join(needed, "line_id", "left_semi")
-    sets = stored(sets.select("line_id", ranked_words(F.col("words"), ranks).alias("ids")))
-    met = pairs.join(sets.select(F.col("line_id").alias("id"), F.col("ids").alias("own")), "id").join(
-        sets.select(F.col("line_id").alias("first"), "ids"), "first"
+    needed = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
+    needed = stored(sets.select("id", "first.*").join(needed, "id", "left_semi"))
+    place = F.xxhash64("row", "line")
+    texts = stored(likely_in(lines, place, needed.select(place)).join(needed, ["row", "line"]).select("id", "words"))
+    met = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
+    own, others = (F.array_remove(F.array_distinct(F.split(c, WHITE + "+")), "") for c in ("words", "others"))
+    sizes = met.select("id", "other", own.alias("own"), others.alias("others")).select(
+        "id", "other", F.size(F.array_intersect("own", "others")).alias("common"), (F.size("own") + F.size("others")).alias("both")
     )
-    common = F.size(F.array_intersect("own", "ids"))
-    alike = common >= similarity * (F.size("own") + F.size("ids") - common) - 1e-9
-    return stored(met.where(alike).select("id", "first"))
-
-
-def _marked(needed: DataFrame) -> Column:
-    """True for each ``line_id`` in ``needed``, and for few others while these are under ``MARKS``."""
-    mark = F.pmod(F.xxhash64("line_id"), F.lit(MARKS))
-    place, bit = F.shiftright(mark, 6).cast("int"), mark.bitwiseAND(63).cast("int")
-    marks = ["0"] * (MARKS // 64)
-    for at, bits in needed.groupBy(place).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).collect():
-        marks[at] = str(bits)
-    known = F.split(F.lit(",".join(marks)), ",").cast("array<long>")
-    return F.call_function("shiftright", F.get(known, place), bit).bitwiseAND(1) == 1
+    return stored(sizes.where(F.col("common") >= similarity * (F.col("both") - F.col("common")) - 1e-9).select("id", "other"))

@@ -26,6 +26,7 @@ from sensorium.llm import (
     toxicity,
     web_archive,
 )
+from sensorium.llm.common import numbered
 from sensorium.llm.components import connected_components
 from tests.llm import brute
 from tests.llm.conftest import prose, store
@@ -297,19 +298,28 @@ def test_usual_wordings_give_the_licence_and_its_version(spark, tmp_path):
 
 
 def expected_lines(rows) -> set[tuple]:
-    """(doc_id, line) of each line that matches an earlier one, by comparing all pairs."""
-    seen, found = [], set()
-    for doc, _, text in rows:
-        for number, line in enumerate((text or "").split("\n")):
-            words = frozenset(brute.WORD.findall(line))
-            if words:
-                if any(len(words & w) >= 0.8 * len(words | w) - 1e-9 for w in seen):
-                    found.add((doc, number))
-                seen.append(words)
-    return found
+    """(doc_id, line) of each line that is not the first of its group, by comparing all pairs."""
+    lines = [(d, n, frozenset(brute.WORD.findall(x))) for d, _, t in rows for n, x in enumerate((t or "").split("\n"))]
+    lines = [x for x in lines if x[2]]
+    root = list(range(len(lines)))
+    for i, (_, _, words) in enumerate(lines):
+        alike = {root[j] for j in range(i) if len(words & lines[j][2]) >= 0.8 * len(words | lines[j][2]) - 1e-9}
+        if alike:
+            root = [min(alike) if r in alike or r == i else r for r in root]
+    return {(d, n) for i, (d, n, _) in enumerate(lines) if root[i] != i}
+
+
+def check_lines(spark, rows, path) -> None:
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(1)
+    table.write.parquet(path)
+    docs = spark.read.parquet(path)
+    ids = {r["row"]: r["doc_id"] for r in numbered(docs).collect()}
+    found = line_dedup.repeated_lines(docs).collect()
+    assert {(ids[r["row"]], r["line"]) for r in found} == expected_lines(rows)
+    assert all((r["first_row"], r["first_line"]) < (r["row"], r["line"]) for r in found)
 
 
-def test_later_similar_lines_are_found(spark, tmp_path):
+def test_lines_that_match_keep_their_first(spark, tmp_path):
     rng, rows = random.Random(8), []
     base = [prose(i, rng.randint(1, 14)).split() for i in range(30)]
     for doc in range(60):
@@ -321,24 +331,20 @@ def test_later_similar_lines_are_found(spark, tmp_path):
             lines.append("  ".join(words))
         rows.append((doc, "a", "\n".join(lines)))
     rows += [(100, "a", None), (101, "a", ""), (102, "a", "\n \n"), (103, "a", "menu home about\n" * 50)]
-    table = spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(1)
-    table.write.parquet(str(tmp_path / "lines"))
-    found = line_dedup.repeated_lines(spark.read.parquet(str(tmp_path / "lines"))).collect()
-    assert {(r["doc_id"], r["line"]) for r in found} == expected_lines(rows)
-    assert all(r["first_line_id"] < r["line_id"] for r in found)
-
-
-def test_a_line_is_linked_to_each_similar_earlier_one(spark, tmp_path):
-    words = prose(1, 400).split()
-    words = list(dict.fromkeys(words))[:20]
-    near = [" ".join([*words[:i], f"new{i}", *words[i + 1 :]]) for i in range(6)]
-    rows = [(1, "a", "\n".join(near[:3])), (2, "a", "\n".join([*near[3:], near[0], "other words"]))]
-    spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(1).write.parquet(str(tmp_path / "near"))
-    docs = spark.read.parquet(str(tmp_path / "near"))
-    links = [tuple(r) for r in line_dedup.similar_lines(docs).collect()]
-    same(links, [(later, earlier) for later in range(6) for earlier in range(later)])
-    found = {r["line_id"]: (r["first_line_id"], r["links"]) for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {**{i: (0, i) for i in range(1, 6)}, 6: (0, 0)}
+    check_lines(spark, rows, str(tmp_path / "lines"))
+
+
+def test_a_large_group_of_near_copies_is_whole(spark, tmp_path):
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(40)]
+    rows = []
+    for doc in range(400):  # up to three words differ from the base, so some pairs match only through others
+        words = list(base)
+        for at in rng.sample(range(40), doc % 4):
+            words[at] = f"new{rng.randint(0, 300)}"
+        rows.append((doc, "a", " ".join(words)))
+    rows += [(1000 + i, "a", " ".join(f"chain{j}" for j in range(2 * i, 2 * i + 20))) for i in range(30)]
+    check_lines(spark, rows, str(tmp_path / "near"))
 
 
 def test_other_lines_stay_in_order(spark, tmp_path):

@@ -21,15 +21,15 @@ def quality_verdicts(
     host: str = "source",
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    max_host_failures: float = 0.8,
+    max_host_excess: float = 0.25,
 ) -> DataFrame:
     """One row per document: ``row, doc_id``, the text's counts, ``base_failed, host_failures, kept``.
 
     A text fails with fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` of them in repeated three-word windows; a null text has no words.
     The failure rate of each host is shrunk towards that of all hosts, so that a few bad
-    texts do not condemn a small host.  Documents of hosts above ``max_host_failures`` go as
-    well.  Null is a host of its own.  ``docs`` must read the same each time, as stored
+    texts do not condemn a small host.  Where it lies more than ``max_host_excess`` above the
+    rate of all documents, all documents of the host go.  Null is a host of its own.  ``docs`` must read the same each time, as stored
     tables do; ``row`` is the number that ``numbered`` gives.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -41,12 +41,14 @@ def quality_verdicts(
         *COUNTS,
         "base_failed",
         "host_failures",
-        (~F.col("base_failed") & (F.col("host_failures") <= max_host_failures)).alias("kept"),
+        (~F.col("base_failed") & (F.col("host_failures") - F.col("usual_failures") <= max_host_excess)).alias("kept"),
     )
 
 
 def host_failure_rates(counted: DataFrame) -> DataFrame:
-    """``host, host_failures``: the failure rates of ``counted (host, base_failed)`` after shrinkage.
+    """``host, host_failures, usual_failures`` of ``counted (host, base_failed)``.
+
+    They are the failure rate of each host after shrinkage, and that of all documents.
 
     The beta prior has the mean and the variance of the hosts' own rates, less the variance
     that their sizes alone would give, and weighs as much as one document at least.  Where
@@ -71,9 +73,10 @@ def host_failure_rates(counted: DataFrame) -> DataFrame:
     row = overall.first()
     mean, variance = row["mean"] or 0.0, row["variance"] or 0.0
     if variance <= 0:
-        return hosts.select("host", F.lit(mean).alias("host_failures"))
+        return hosts.select("host", F.lit(mean).alias("host_failures"), F.lit(mean).alias("usual_failures"))
     strength = max(mean * (1 - mean) / variance - 1, 1.0)
-    return hosts.select("host", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_failures"))
+    shrunk = (F.col("bad") + mean * strength) / (F.col("n") + strength)
+    return hosts.select("host", shrunk.alias("host_failures"), F.lit(mean).alias("usual_failures"))
 
 
 def text_counts(docs: DataFrame, host: str) -> DataFrame:

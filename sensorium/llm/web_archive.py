@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from sensorium.llm.common import stored
 
 CRLF = "\r\n"
+# What the standard calls a revisit that found the same payload again.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Rows that one task merges; each takes about 1 kB.
+RANGE_ROWS = 200_000
 INDEX = (
     "url_key string, captured_at timestamp, page_id long, url string, payload_bytes long, payload_digest string, "
     "record_type string, refers_to long, file string, record_offset long"
@@ -56,6 +60,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, record
         F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp("captured_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
         F.when(revisits, F.concat(F.lit("WARC-Refers-To: <urn:page:"), "first", F.lit(">"))),
+        F.when(revisits, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block")),
     )
@@ -68,7 +73,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """An index row for each record of the WARC files in ``folder``, in key order within a file.
 
     Each response is checked against its digest.  ``url_key`` is the URL with its host name
-    reversed, so that hosts of a domain lie together.
+    reversed, so that hosts of a domain lie together.  ``record_offset`` counts bytes of the
+    uncompressed file.
     """
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +152,11 @@ def merge_index(index: DataFrame) -> DataFrame:
     """All captures of ``index`` in the order of URL key, time and page.
 
     Rows go to ranges of the order; page ids are part of it, so that the captures of one
-    busy URL spread over several.  Within a range, the sorted runs of the archives are merged
-    by a loser tree.
+    busy URL spread over several.  Their number follows from that of the rows, so that each fits
+    in a task.  Within a range, the sorted runs of the archives are merged by a loser tree.
     """
+    index = stored(index)
+    ranges = index.count() // RANGE_ROWS + 1
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, last, schema = [], None, None
@@ -169,7 +177,7 @@ def merge_index(index: DataFrame) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return index.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merged, INDEX)
+    return index.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(merged, INDEX)
 
 
 def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -151,7 +152,7 @@ def test_names_tell_texts_apart_that_differ_in_one_block(spark):
 
 
 def test_quality_counts_and_verdicts(docs, rows):
-    found = quality.quality_verdicts(docs, max_host_failures=1.0).collect()
+    found = quality.quality_verdicts(docs, max_host_excess=1.0).collect()
     expected = []
     for doc, _, text in rows:
         counts = brute.quality_counts(text)
@@ -171,6 +172,15 @@ def test_hosts_are_judged_by_shrunk_rates(spark):
     assert {round(r["host_failures"], 9) for r in quality.host_failure_rates(alike).collect()} == {0.1}
 
 
+def test_good_documents_of_a_bad_host_go_with_it(spark, tmp_path):
+    good, short = prose(1, 60), "too short"
+    rows = [(i, "good", good + str(i)) for i in range(300)] + [(1000 + i, "good", short) for i in range(20)]
+    rows += [(2000 + i, "bad", short if i % 4 else good) for i in range(80)] + [(3000, "small", short), (3001, "small", good)]
+    found = quality.quality_verdicts(store(spark, rows, str(tmp_path / "hosts"))).where("not base_failed").collect()
+    kept = {r["doc_id"]: r["kept"] for r in found}
+    assert all(kept[d] == (d < 1000 or d == 3001) for d in kept) and not kept[2000]
+
+
 # Byte-level BPE
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -230,6 +240,9 @@ def test_archives_come_back_in_capture_order(spark, tmp_path):
         revisit = html == long and page != 3
         expected.append((page, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if revisit else "response", 3 if revisit else None))
     same([(r["page_id"], r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in found], expected)
+    headers = b"".join(gzip.open(f).read() for f in (tmp_path / "archives").glob("part-*.gz"))
+    profile = f"WARC-Profile: {web_archive.SAME_PAYLOAD}\r\n".encode()
+    assert headers.count(profile) == headers.count(b"WARC-Type: revisit\r\n") == sum(r[3] == "revisit" for r in expected)
     keys = [(r["url_key"] is not None, r["url_key"] or "", r["captured_at"]) for r in found]
     assert keys == sorted(keys)
 

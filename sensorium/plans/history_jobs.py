@@ -1,4 +1,4 @@
-"""Jobs that set readings against what came before them: pairs, level shifts, held values, outages."""
+"""Jobs on the history of series: pairs, level shifts, held values, outages, stand-ins."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from sensorium.functions.stats import SERIES_KEYS
 from sensorium.operators.history import sums_before, with_latest
 from sensorium.operators.materialize import checkpointed, sized_for_join
 from sensorium.operators.sequences import gaps, with_previous
+from sensorium.operators.similarity import closest_series
 from sensorium.sources import store
 from sensorium.sources.tables import output_folder, readings
 
@@ -117,6 +118,15 @@ def outage_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each sensor the one at its site whose daily means move most like its own, as a stand-in."""
+    equal = F.min("value") == F.max("value")
+    daily = _values(spark, tables_dir).groupBy("site", "metric", "device", utc_day("time").alias("day")).agg(
+        F.when(equal, F.min("value")).otherwise(F.avg("value")).alias("value")
+    )
+    return closest_series(daily, ["site", "metric"], "device").select(*SERIES_KEYS, "stand_in", "correlation", "shared_days")
+
+
 def stored_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly percentiles of each site's metrics, from stored sketches of single days."""
     path = output_folder(spark, "day_distributions")

@@ -771,3 +771,40 @@ FROM s LEFT JOIN r ON r.site = s.site AND r.device <> s.device AND r.time > sile
     AND (silence_end IS NULL OR r.time < silence_end)
 GROUP BY ALL
 """
+
+SIMILAR_SERIES_SQL = f"""
+WITH d AS (
+    SELECT site, device, metric, CAST(timezone('UTC', time) AS DATE) AS day,
+           CASE WHEN min(value) = max(value) THEN min(value) ELSE avg(value) END AS value
+    FROM ({_VALUES}) GROUP BY ALL
+),
+p AS (
+    SELECT a.site, a.device, a.metric, b.device AS stand_in, corr(a.value, b.value) AS correlation, count(*) AS shared_days
+    FROM d a JOIN d b ON a.site = b.site AND a.metric = b.metric AND a.day = b.day AND a.device <> b.device
+    GROUP BY ALL
+    HAVING count(*) >= 30 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+)
+SELECT site, device, metric, stand_in, correlation, shared_days
+FROM (SELECT *, max(correlation) OVER (PARTITION BY site, device, metric) AS best FROM p)
+WHERE correlation >= best - 1e-9
+QUALIFY row_number() OVER (PARTITION BY site, device, metric ORDER BY stand_in) = 1
+"""
+
+READINGS_RETENTION_SQL = f"""
+WITH r AS ({NORMALIZED_READINGS})
+SELECT site, device, metric, count(value) FILTER (time < TIMESTAMPTZ '2025-10-01 00:00:00+00') AS archived_count,
+       count(value) AS value_count, avg(value) AS value_mean, min(value) AS value_min, max(value) AS value_max,
+       stddev_samp(value) AS value_std
+FROM r WHERE time IS NOT NULL AND {_KEYED}
+GROUP BY site, device, metric
+"""
+
+SILENT_DEVICE_ALARMS_SQL = """
+WITH f AS (SELECT device, CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS date FROM readings),
+n AS (
+    SELECT device, date, lead(date) OVER (PARTITION BY device ORDER BY date) AS resumed_date
+    FROM (SELECT DISTINCT device, date FROM f WHERE device IS NOT NULL)
+)
+SELECT device, date AS last_date, resumed_date FROM n
+WHERE coalesce(resumed_date, (SELECT max(date) FROM f)) - date > 3
+"""

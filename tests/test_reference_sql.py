@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sensorium.plans import filter_jobs, fleet_jobs, history_jobs, load_jobs, outlier_jobs, request_jobs, series_jobs, summary_jobs
+from sensorium.plans import filter_jobs, fleet_jobs, history_jobs, load_jobs, outlier_jobs, request_jobs, retention_jobs, series_jobs, summary_jobs
 from sensorium.plans import reference_sql as sql
 from tests.conftest import norm_value, assert_same_rows, duck, rows_of
 
@@ -77,6 +77,8 @@ CASES = [
     (history_jobs.level_shifts, sql.LEVEL_SHIFTS_SQL, False),
     (history_jobs.time_weighted_means, sql.TIME_WEIGHTED_MEANS_SQL, False),
     (history_jobs.outage_causes, sql.OUTAGE_CAUSES_SQL, False),
+    (history_jobs.similar_series, sql.SIMILAR_SERIES_SQL, False),
+    (retention_jobs.readings_retention, sql.READINGS_RETENTION_SQL, False),
 ]
 
 

@@ -28,6 +28,8 @@ READING_COLUMNS = ("time", "site", "device", "metric", "unit", "value", "source_
 DAILY_KEYS = ("day", *SERIES_KEYS)
 # Files dated before this day form the initial load; later files arrive as updates.
 INITIAL_LOAD_BEFORE = dt.date(2025, 7, 1)
+# Stands for the landing month of the initial load.
+INITIAL_BATCH = dt.date(1970, 1, 1)
 # Stored daily summaries before this day form the initial total.
 SUMMARY_CUTOFF = dt.date(2024, 7, 1)
 
@@ -113,25 +115,18 @@ def daily_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*DAILY_KEYS, *STAT_COLUMNS)
 
 
-def with_landing_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("__landed", file_day()).withColumn("__month", F.trunc("__landed", "month"))
-
-
 def landing_batches(df: DataFrame, initial_before: dt.date = INITIAL_LOAD_BEFORE) -> list[DataFrame]:
     """The initial load (files dated before ``initial_before``) and one batch per later month.
 
-    Only the list of landing months reaches the driver (a few dozen values); the rows
-    stay in the batches' lazy plans.
+    The rows are written once, by batch, so that each batch reads only its own.  Only the list
+    of landing months reaches the driver (a few dozen values).
     """
-    dated = with_landing_month(df)
-    cutoff = F.lit(initial_before)
-    months = [
-        r["__month"]
-        for r in dated.filter(F.col("__landed") >= cutoff).select("__month").distinct().orderBy("__month").collect()
-    ]
-    batches = [dated.filter(F.col("__landed") < cutoff)]
-    batches += [dated.filter((F.col("__landed") >= cutoff) & (F.col("__month") == F.lit(m))) for m in months]
-    return [b.drop("__landed", "__month") for b in batches]
+    path, landed = output_folder(df.sparkSession, "landing_batches"), file_day()
+    month = F.when(landed >= F.lit(initial_before), F.trunc(landed, "month")).otherwise(F.lit(INITIAL_BATCH))
+    store.write_table(df.withColumn("landing_month", month), path, ["landing_month"])
+    batches = df.sparkSession.read.parquet(path)
+    months = [r[0] for r in batches.select("landing_month").distinct().orderBy("landing_month").collect()]
+    return [batches.where(F.col("landing_month") == F.lit(m)).select(*df.columns) for m in months]
 
 
 def normalized_days(df: DataFrame) -> DataFrame:

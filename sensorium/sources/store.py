@@ -20,12 +20,16 @@ from sensorium.operators.materialize import checkpointed, sized_for_join
 LOAD_COLUMN = "load_id"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, whose files are listed just once, or None if nothing was written there."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path)
     except AnalysisException:
-        return False
+        return None
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return existing_table(spark, path) is not None
 
 
 # Partition values that a filter lists one by one: over 25 years of days.
@@ -89,10 +93,8 @@ def upsert_partitions(
     overwrite, so untouched partitions are neither read nor rewritten.
     """
     cols = updates.columns
-    if table_exists(spark, path):
-        existing = partitions_touched(spark.read.parquet(path).select(*cols), updates, partition_col)
-    else:
-        existing = updates.limit(0)
+    table = existing_table(spark, path)
+    existing = updates.limit(0) if table is None else partitions_touched(table.select(*cols), updates, partition_col)
     merged = checkpointed(resolve(existing, updates).select(*cols))
     replace_partitions(merged, path, [partition_col])
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.llm.common import WHITE, let, likely_in, numbered, stored
+from sensorium.llm.common import ROW, WHITE, let, likely_in, numbered, slices, stored
 from sensorium.llm.components import connected_components
+from sensorium.llm.word_hashes import hashed_words
 
 # Words are counted by this many buckets of their hashes, whatever the size of the corpus.
-BUCKETS = 1 << 19
-HASH_BITS = 55
+BUCKET_BITS = 18
+# Each set of words has this many times 64 bits to tell how far two sets lie apart at least.
+PARITIES = 8
 # How often sets of words are first compared with just one holder of each rare word.
-STARS = 2
+STARS = 1
 # Columns of a set of words, and their names where it is the other one of a pair.
 OTHER = {"id": "other", "size": "other_size", "parity": "bits", "at": "place", "group": "other_group"}
 
@@ -45,11 +51,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     without words are in no group; null and empty texts have none.  ``row`` is the number that
     ``numbered`` gives.  Other columns are ignored.
     """
-    lines = text_lines(docs)
-    profile = stored(line_profiles(lines, word_ranks(lines), similarity))
-    sets = profile.groupBy("key", "check", "size", "parity", "rarest").agg(F.min(F.struct("row", "line")).alias("first"))
+    profile = stored(line_profiles(docs, word_ranks(docs), similarity))
+    sets = profile.groupBy("key", "check", "size", "parities", "rarest").agg(F.min(F.struct("row", "line")).alias("first"))
     sets = stored(sets.withColumn("id", F.monotonically_increasing_id()))
-    groups = stored(sets.select("id", "key", "check", "first").join(set_groups(lines, sets, similarity), "id", "left"))
+    groups = stored(sets.select("id", "key", "check", "first").join(set_groups(text_lines(docs), sets, similarity), "id", "left"))
     firsts = groups.where("root is not null").groupBy("root").agg(F.min("first").alias("group_first"))
     firsts = stored(groups.join(stored(firsts), "root", "left").select("key", "check", F.coalesce("group_first", "first").alias("first")))
     return profile.select("row", "line", "key", "check").join(firsts, ["key", "check"]).where(
@@ -58,50 +63,90 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``row, line, words`` for each line with words."""
-    texts = numbered(docs.select("text")).select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    return texts.where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
-
-
-def word_ranks(lines: DataFrame) -> Column:
-    """Constant bytes with the logarithm of the number of words in each hash bucket."""
-    words = lines.select(F.explode(F.split("words", WHITE + "+")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
-    ranks = bytearray(BUCKETS)
-    for bucket, count in counts.collect():
-        length = count.bit_length()
-        ranks[bucket] = min(127, length * 4 + (count >> max(0, length - 3) & 3))
-    return F.lit(bytes(ranks))
+    """``row, line, words`` for each line of the texts."""
+    return numbered(docs.select("text")).select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
 
 
-def line_profiles(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
-    """``row, line`` with what tells sets of words apart, and the hashes of their rarest words.
-
-    Two sets that match share a word among these.
-    """
-    ids = lines.select("row", "line", ranked_words(F.col("words"), ranks).alias("ids"))
-    rarest = F.slice("ids", F.lit(1), F.size("ids") - F.ceil(F.size("ids") * similarity - 1e-9).cast("int") + 1)
-    return ids.select(
-        "row", "line", F.xxhash64("ids").alias("key"), F.hash("ids").alias("check"), F.size("ids").alias("size"),
-        parity("ids").alias("parity"), F.transform(rarest, lambda w: w.bitwiseAND((1 << 31) - 1).cast("int")).alias("rarest"),
-    )
+def word_ranks(docs: DataFrame) -> np.ndarray:
+    """Four times the logarithm of the number of words in each hash bucket, at most 127."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in slices(batches):
+            hashes = hashed_words(_joined(batch.column("text")))[1]
+            counts += np.bincount((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
-def ranked_words(words: Column, ranks: Column) -> Column:
-    """The distinct words of a line as numbers, rare ones first: a rank above bits of the hash."""
-    parts = F.filter(F.split(words, WHITE + "+"), lambda w: w != "")
-    return F.sort_array(F.array_distinct(F.transform(F.transform(parts, lambda w: F.xxhash64(w)), lambda h: F.shiftleft(
-        F.ascii(F.substring(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int") + 1, F.lit(1)).cast("string")).cast("long"), HASH_BITS
-    ).bitwiseXOR(F.shiftrightunsigned(h, 64 - HASH_BITS)))))
+    ranks = np.zeros(1 << BUCKET_BITS, np.uint64)
+    counted = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "bucket long, n long")
+    found = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    ranks[found["bucket"].to_numpy()] = np.minimum(127, 4 * np.log2(found["n"].to_numpy()) + 1)
+    return ranks
 
 
-def parity(ids: str) -> Column:
-    """64 bits, each telling whether an odd number of words falls on it.
+def line_profiles(docs: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
+    """``row, line`` with what tells sets of words apart, and the hashes of their rarest words.
 
-    Sets that differ in n words differ in at most n of these bits.
+    Two sets that match share a word among these.  ``parities`` are bits that each tell
+    whether an odd number of words falls on it, so sets that differ in n words differ in at
+    most n of these bits.
     """
-    one = F.lit(1).cast("long")
-    return F.aggregate(ids, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield _profiled(batch, ranks, similarity)
+
+    texts = numbered(docs.select(F.col("text").cast("binary").alias("text")))
+    return texts.mapInArrow(profile, f"{ROW}, line int, key long, check long, size int, parities array<long>, rarest array<long>")
+
+
+def _joined(texts: pa.Array) -> bytes:
+    return b"\n".join(text or b"" for text in texts.to_pylist())
+
+
+def _profiled(batch: pa.RecordBatch, ranks: np.ndarray, similarity: float) -> pa.RecordBatch:
+    texts = _joined(batch.column("text"))
+    starts, hashes = hashed_words(texts)
+    breaks = np.flatnonzero(np.frombuffer(texts, np.uint8) == 10)
+    line = np.searchsorted(breaks, starts)
+    ids = ranks[(hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)] << np.uint64(57) | hashes & np.uint64((1 << 57) - 1)
+    order = np.lexsort((ids, line))
+    line, ids = line[order], ids[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (line[1:] != line[:-1]) | (ids[1:] != ids[:-1])
+    line, ids = line[new], ids[new]
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(first, append=len(ids))
+    # Of the words of a set, so many may be missing from one that matches, and one more may not.
+    early = size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
+    rarest = ids[np.arange(len(ids)) - np.repeat(first, size) < np.repeat(early, size)]
+
+    # The documents that the lines are in, and the lines' numbers there.
+    lengths = np.array([len(text or b"") + 1 for text in batch.column("text").to_pylist()], np.int64)
+    doc_line = np.searchsorted(breaks, np.cumsum(lengths) - lengths)
+    doc = np.searchsorted(doc_line, line[first], side="right") - 1
+    bits, part = np.uint64(1) << (ids & np.uint64(63)), ids >> np.uint64(6) & np.uint64(PARITIES - 1)
+    parities = np.stack([_by_line(np.bitwise_xor, bits * (part == n), first) for n in range(PARITIES)], axis=1)
+    mixed = (ids ^ ids >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    columns = [
+        batch.column("row").take(pa.array(doc)),
+        pa.array((line[first] - doc_line[doc]).astype(np.int32)),
+        pa.array(_by_line(np.add, mixed ^ mixed >> np.uint64(29), first)),
+        pa.array(_by_line(np.bitwise_xor, mixed, first)),
+        pa.array(size.astype(np.int32)),
+        _lists(parities.ravel(), np.full(len(first), PARITIES)),
+        _lists(rarest.view(np.int64), early),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["row", "line", "key", "check", "size", "parities", "rarest"])
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+
+
+def _by_line(combine: np.ufunc, values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return (combine.reduceat(values, first) if len(first) else values).view(np.int64)
 
 
 def set_groups(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -111,9 +156,12 @@ def set_groups(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     group together.  Then sets of different groups that share a rare word meet, so no
     connection is lost, while those already together are not compared in pairs.
     """
-    holders = sets.select("id", "size", "parity", F.posexplode("rarest").alias("at", "word"))
+    parity = F.get("parities", F.lit(0))
+    for part in range(1, PARITIES):
+        parity = parity.bitwiseXOR(F.get("parities", F.lit(part)))
+    holders = sets.select("id", "size", parity.alias("parity"), F.posexplode("rarest").alias("at", "word"))
     shared = holders.groupBy("word").count().where("count > 1")
-    holders = stored(likely_in(holders, F.xxhash64("word"), shared.select(F.xxhash64("word"))))
+    holders = stored(likely_in(holders, F.col("word"), shared.select("word")))
     links, groups = None, None
     for nth in range(STARS + 1):
         known = holders.withColumn("group", F.col("id"))
@@ -145,15 +193,20 @@ def _may_match(similarity: float) -> Column:
 
 
 def matches(lines: DataFrame, sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs (id, other)`` whose lines have words that match."""
-    pairs = stored(pairs)
+    """Those of ``pairs (id, other)`` whose lines have words that match.
+
+    Pairs whose parities differ in too many bits go first, so that few need their words.
+    """
+    known = sets.select("id", "size", "parities")
+    met = pairs.join(known, "id").join(known.toDF("other", "other_size", "others"), "other")
+    differ = sum((F.bit_count(F.get("parities", F.lit(n)).bitwiseXOR(F.get("others", F.lit(n)))) for n in range(PARITIES)), F.lit(0))
+    both = F.col("size") + F.col("other_size")
+    least = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
+    pairs = stored(met.where(differ <= both - 2 * least).select("id", "other", least.alias("least")))
     needed = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
     needed = stored(sets.select("id", "first.*").join(needed, "id", "left_semi"))
     place = F.xxhash64("row", "line")
-    texts = stored(likely_in(lines, place, needed.select(place)).join(needed, ["row", "line"]).select("id", "words"))
-    met = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
-    own, others = (F.array_remove(F.array_distinct(F.split(c, WHITE + "+")), "") for c in ("words", "others"))
-    sizes = met.select("id", "other", own.alias("own"), others.alias("others")).select(
-        "id", "other", F.size(F.array_intersect("own", "others")).alias("common"), (F.size("own") + F.size("others")).alias("both")
-    )
-    return stored(sizes.where(F.col("common") >= similarity * (F.col("both") - F.col("common")) - 1e-9).select("id", "other"))
+    words = F.array_remove(F.array_distinct(F.split("words", WHITE + "+")), "").alias("words")
+    texts = stored(likely_in(lines, place, needed.select(place)).join(needed, ["row", "line"]).select("id", words))
+    met = pairs.join(texts, "id").join(texts.toDF("other", "others"), "other")
+    return stored(met.where(F.size(F.array_intersect("words", "others")) >= F.col("least")).select("id", "other"))

@@ -26,6 +26,7 @@ from sensorium.llm import (
     simhash,
     toxicity,
     web_archive,
+    word_hashes,
 )
 from sensorium.llm.common import numbered
 from sensorium.llm.components import connected_components
@@ -466,3 +467,13 @@ def test_empty_tables_give_empty_results(spark, no_docs, ranks):
         line_dedup.repeated_lines(no_docs), toxicity.classify(no_docs, labels, ["toxic"]), personal_data.find_personal_data(no_docs),
     ):
         assert found.count() == 0
+
+
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    long = b"x" * (3 * word_hashes.STEP)
+    text = b"\x0b one two\tone " + long + b" \x00 two\x00 two\n" + b"word " * word_hashes.STEP + long
+    starts, hashes = word_hashes.hashed_words(text)
+    words = text.split()
+    assert [text[s : s + len(w)] for s, w in zip(starts, words, strict=True)] == words
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+    assert all(len(x) == 0 for x in word_hashes.hashed_words(b""))

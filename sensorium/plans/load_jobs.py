@@ -22,6 +22,7 @@ from sensorium.operators.materialize import checkpointed, sized_for_join
 from sensorium.operators.profiles import file_day
 from sensorium.operators.summaries import group_stats
 from sensorium.sources import csv, store
+from sensorium.sources.listing import lists_in_groups
 from sensorium.sources.tables import load_table, output_folder, readings
 
 READING_COLUMNS = ("time", "site", "device", "metric", "unit", "value", "source_file")
@@ -108,6 +109,7 @@ def daily_summary_of(df: DataFrame) -> DataFrame:
     return group_stats(dated, DAILY_KEYS).select(*DAILY_KEYS, *STAT_COLUMNS)
 
 
+@lists_in_groups
 def daily_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily series summaries stored as a table partitioned by day, read back."""
     path = output_folder(spark, "daily_summaries")
@@ -134,6 +136,7 @@ def normalized_days(df: DataFrame) -> DataFrame:
     return normalize_metrics(df).filter(F.col("time").isNotNull()).withColumn("day", utc_day("time"))
 
 
+@lists_in_groups
 def partitioned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised readings stored by UTC day; a reload replaces only the days it holds.
 
@@ -168,6 +171,7 @@ def upsert_readings(spark: SparkSession, path: str, batch: DataFrame) -> None:
     store.upsert_partitions(spark, path, keyed, "day", resolve)
 
 
+@lists_in_groups
 def reading_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings kept as one row per series and instant, later files replacing earlier ones."""
     path = output_folder(spark, "reading_upsert")
@@ -199,6 +203,7 @@ def restate_days(spark: SparkSession, summary_path: str, ledger_path: str, batch
     return count
 
 
+@lists_in_groups
 def late_day_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily summaries kept correct as late files arrive, rewriting only touched days."""
     base = output_folder(spark, "late_day_restatement")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from sensorium.operators.materialize import checkpointed
 from sensorium.operators.profiles import file_day
 from sensorium.sources import store
+from sensorium.sources.listing import lists_in_groups
 from sensorium.streaming.jobs import landing_stream, read_output, run_until_caught_up, write_batch_partition
 
 
+@lists_in_groups
 def silent_device_alarms(
     spark: SparkSession, landing: str, output: str, files_per_batch: int = 1, silent_days: int = 3
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from sensorium.operators.dedupe import dedupe_measurements, latest_per_key
 from sensorium.operators.filters import Condition, filter_all, filter_equals, filter_time_range
 from sensorium.operators.ingest import validate_lines
 from sensorium.operators.outliers import outliers
+from sensorium.operators.rolling import rolling_outliers
 from sensorium.operators.summaries import group_stats, merge_summaries, top_k
 from sensorium.sources import csv, store
 from sensorium.sources.tables import output_folder
@@ -340,3 +342,16 @@ def test_silences_count_sub_second_parts(spark):
         (times[2], times[3], 2),
         (times[4], times[4], 1),
     ]
+
+
+def test_rolling_windows_are_not_summed_anew_for_each_reading(spark):
+    # Values made up for the test: series a varies around midnight, series b repeats one value until it jumps.
+    start = dt.datetime(2025, 1, 1, 18, tzinfo=UTC)
+    values = {"a": [1.0, 2.0] * 6 + [9.0], "b": [0.1] * 12 + [5.0]}
+    rows = [(start + dt.timedelta(hours=i), "s", d, "co2", None, v, "f") for d, vs in values.items() for i, v in enumerate(vs)]
+    found = rolling_outliers(spark.createDataFrame(rows, SCHEMA))
+    [(device, mean, std, n)] = found.select("device", "window_mean", "window_std", "window_count").collect()
+    assert (device, n) == ("a", 12) and math.isclose(mean, 1.5) and math.isclose(std, math.sqrt(3 / 11))
+    # A frame that moves at both ends is summed anew for every row.
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", found._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
